@@ -8,49 +8,70 @@ mapping, so the same code runs over files, generated data or test frames.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fitledger.plans import payments, sessions
+from fitledger.plans import clients, packages, payments, revenue, schedule, sessions
 from fitledger.sources.tables import Tables
 
-
-def _t(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)
-
-
-# Business reports -----------------------------------------------------------
-
-def payment_amounts(spark: SparkSession, root: str) -> DataFrame:
-    return payments.payment_amounts(_t(spark, root))
-
-
-def discount_impact(spark: SparkSession, root: str) -> DataFrame:
-    return payments.discount_impact(_t(spark, root))
-
-
-def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return payments.revenue_by_country(_t(spark, root))
-
-
-def payment_history(spark: SparkSession, root: str) -> DataFrame:
-    return payments.payment_history(_t(spark, root))
-
-
-def session_info(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.session_info(_t(spark, root))
-
-
-def session_type_summary(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.session_type_summary(_t(spark, root))
-
-
-def session_location(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.session_location(_t(spark, root))
-
-
-def location_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.location_distribution(_t(spark, root))
-
-
-def next_session(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.next_session(_t(spark, root))
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def _job(plan: Callable[[Tables], DataFrame]) -> Job:
+    """Turn a plan over `Tables` into a job over a folder of Parquet tables."""
+
+    @functools.wraps(plan)
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return plan(Tables(spark, root))
+
+    return run
+
+
+# The six business reports and the per-row tables they are built from.
+payment_amounts = _job(payments.payment_amounts)
+discount_impact = _job(payments.discount_impact)
+revenue_by_country = _job(payments.revenue_by_country)
+payment_history = _job(payments.payment_history)
+session_info = _job(sessions.session_info)
+session_type_summary = _job(sessions.session_type_summary)
+session_location = _job(sessions.session_location)
+location_distribution = _job(sessions.location_distribution)
+next_session = _job(sessions.next_session)
+
+# Revenue over time, per discount and per payer.
+monthly_revenue = _job(revenue.monthly_revenue)
+daily_revenue_running_total = _job(revenue.daily_revenue_running_total)
+discount_usage = _job(revenue.discount_usage)
+discount_out_of_window = _job(revenue.discount_out_of_window)
+client_lifetime_value = _job(revenue.client_lifetime_value)
+top_clients_by_revenue = _job(revenue.top_clients_by_revenue)
+repeat_package_payments = _job(revenue.repeat_package_payments)
+retention_cohorts = _job(revenue.retention_cohorts)
+approx_unique_payers_by_country = _job(revenue.approx_unique_payers_by_country)
+
+# Package usage.
+package_usage = _job(packages.package_usage)
+expiring_packages = _job(packages.expiring_packages)
+sessions_beyond_package = _job(packages.sessions_beyond_package)
+unpaid_packages = _job(packages.unpaid_packages)
+time_to_first_session = _job(packages.time_to_first_session)
+
+# Schedules and bookings.
+trainer_workload = _job(schedule.trainer_workload)
+slot_utilization = _job(schedule.slot_utilization)
+slot_headcount = _job(schedule.slot_headcount)
+overlapping_trainer_slots = _job(schedule.overlapping_trainer_slots)
+session_slot_mismatch = _job(schedule.session_slot_mismatch)
+cancellation_rate_by_client = _job(schedule.cancellation_rate_by_client)
+approx_top_booked_clients = _job(schedule.approx_top_booked_clients)
+
+# Clients and progress.
+client_inactivity = _job(clients.client_inactivity)
+session_streaks = _job(clients.session_streaks)
+progress_trend = _job(clients.progress_trend)
+weight_trend = _job(clients.weight_trend)
+progress_monthly = _job(clients.progress_monthly)
+review_summary_by_trainer = _job(clients.review_summary_by_trainer)
+news_activity = _job(clients.news_activity)
