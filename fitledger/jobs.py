@@ -13,8 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitledger.plans import clients, packages, payments, revenue, schedule, sessions
-from fitledger.sources.tables import Tables
+from fitledger.plans import clients, ingest, packages, payments, quality, revenue, schedule, sessions
+from fitledger.sources.snapshots import SnapshotStore
+from fitledger.sources.tables import Tables, conform
+from fitledger.sources.workdir import job_dir
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,3 +77,57 @@ weight_trend = _job(clients.weight_trend)
 progress_monthly = _job(clients.progress_monthly)
 review_summary_by_trainer = _job(clients.review_summary_by_trainer)
 news_activity = _job(clients.news_activity)
+
+# Data quality over the declared rules.
+check_primary_key = _job(quality.check_primary_key)
+check_unique = _job(quality.check_unique)
+check_not_null = _job(quality.check_not_null)
+check_foreign_key = _job(quality.check_foreign_key)
+integrity_report = _job(quality.integrity_report)
+
+
+def conform_schema(spark: SparkSession, root: str, table: str = "payment") -> DataFrame:
+    """A raw table in its declared schema; fails naming the column if a value does not fit."""
+    return conform(spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet"), table)
+
+
+def delete_blockers(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions blocking the delete of future closed slots (see `quality.future_closed_slots`)."""
+    t = Tables(spark, root)
+    return quality.delete_blockers(t, quality.future_closed_slots(t))
+
+
+def delete_cascade(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Delete future closed slots that no session blocks, with their bookings.
+
+    Writes new schedule_trainer and schedule_client snapshots under `out`
+    (default: a folder of this input under spark.checkpoint.dir) and returns
+    the deleted bookings, read back from the written report.
+    """
+    t = Tables(spark, root)
+    store = SnapshotStore(spark, out or job_dir(spark, "delete_cascade", root))
+    deleted, slots, booked = quality.delete_cascade(t, quality.future_closed_slots(t))
+    quality.publish(store, deleted_bookings=deleted, schedule_trainer=slots, schedule_client=booked)
+    return store.read("deleted_bookings")
+
+
+def delete_set_null(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Delete trainers with no posts and no slots; their clients' trainer_id becomes NULL.
+
+    Writes new trainer and client snapshots and returns the changed clients.
+    """
+    t = Tables(spark, root)
+    store = SnapshotStore(spark, out or job_dir(spark, "delete_set_null", root))
+    changed, trainers, clients_ = quality.delete_set_null(t, quality.removable_trainers(t))
+    quality.publish(store, unassigned_clients=changed, trainer=trainers, client=clients_)
+    return store.read("unassigned_clients")
+
+
+def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Curate the twelve raw tables with quarantine; returns rows read, accepted and quarantined."""
+    return ingest.ingest(spark, root, out or job_dir(spark, "ingest_raw_tables", root))
+
+
+def run_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the six business reports; returns each report's row count."""
+    return ingest.run_reports(Tables(spark, root), out or job_dir(spark, "run_reports", root))

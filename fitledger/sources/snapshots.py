@@ -60,10 +60,17 @@ class SnapshotStore:
             raise FileNotFoundError(f"no complete snapshot of {table} under {self.base}")
         return self.spark.read.parquet(path)
 
-    def write(self, df: DataFrame, table: str) -> str:
-        """Write `df` as the next version of `table` and return its path."""
+    def next_path(self, table: str) -> str:
+        """Folder for the next version of `table`, after every earlier attempt."""
         versions = _versions(self.spark, self.table_dir(table))
         nxt = (versions[-1][0] + 1) if versions else 1
-        path = f"{self.table_dir(table)}/v{nxt:06d}"
-        df.write.mode("errorifexists").parquet(path)
+        return f"{self.table_dir(table)}/v{nxt:06d}"
+
+    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+        """Write `df` as the next version of `table` and return its path."""
+        path = self.next_path(table)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
