@@ -19,13 +19,14 @@ AMOUNT = T.DecimalType(18, 2)
 TOTAL = T.DecimalType(38, 2)
 PERCENT = T.DecimalType(9, 2)
 
-_HUNDRED = F.lit(Decimal(100))  # decimal(3,0): keeps products narrow and exact
-_ZERO_PCT = F.lit(Decimal("0.00"))
+
+def _hundred() -> Column:
+    return F.lit(Decimal(100))  # decimal(3,0): keeps products narrow and exact
 
 
 def discount_pct(value: Column) -> Column:
     """The discount percentage, 0 when there is no (known) discount."""
-    return F.coalesce(value, _ZERO_PCT)
+    return F.coalesce(value, F.lit(Decimal("0.00")))
 
 
 def gross_amount(price: Column) -> Column:
@@ -33,11 +34,11 @@ def gross_amount(price: Column) -> Column:
 
 
 def discount_amount(price: Column, pct: Column) -> Column:
-    return F.round(price * pct / _HUNDRED, 2).cast(AMOUNT)
+    return F.round(price * pct / _hundred(), 2).cast(AMOUNT)
 
 
 def net_amount(price: Column, pct: Column) -> Column:
-    return F.round(price * (_HUNDRED - pct) / _HUNDRED, 2).cast(AMOUNT)
+    return F.round(price * (_hundred() - pct) / _hundred(), 2).cast(AMOUNT)
 
 
 def rounded_ratio(num: Column, den: Column, out: T.DecimalType = TOTAL, scale: int = 2) -> Column:
@@ -47,7 +48,7 @@ def rounded_ratio(num: Column, den: Column, out: T.DecimalType = TOTAL, scale: i
 
 def percent(part: Column, whole: Column, out: T.DecimalType = PERCENT) -> Column:
     """round(part * 100 / whole, 2), half away from zero; NULL when whole is 0."""
-    return F.round(F.try_divide(part.cast("decimal(20,0)") * _HUNDRED, whole), 2).cast(out)
+    return F.round(F.try_divide(part.cast("decimal(20,0)") * _hundred(), whole), 2).cast(out)
 
 
 def exact_mean(col: Column, out: T.DecimalType, scale: int = 2) -> Column:

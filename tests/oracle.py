@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, Decimal):
         return ("dec", v.normalize() if v == v else v)
     if isinstance(v, float):
-        return ("f", None if math.isnan(v) else round(v, 6))
+        return ("f", None if math.isnan(v) else v)
     if isinstance(v, dt.datetime):
         return ("ts", v.replace(tzinfo=None))
     if isinstance(v, dt.timedelta):
@@ -46,7 +46,19 @@ def duck_rows(con, sql: str) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v)) for v in row)
+    return tuple((0, "") if v is None else (1, "") if v[0] == "f" else (1, repr(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if x is not None and y is not None and x[0] == "f" and y[0] == "f":
+            if not math.isclose(x[1], y[1], rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def assert_same(df, con, sql: str, ordered: bool = False) -> int:
@@ -56,7 +68,7 @@ def assert_same(df, con, sql: str, ordered: bool = False) -> int:
     assert [c[0] for c in cols] == df.columns, (df.columns, [c[0] for c in cols])
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
-    if got != want:
+    if len(got) != len(want) or not all(_close(a, b) for a, b in zip(got, want)):
         extra = [r for r in got if r not in want][:5]
         missing = [r for r in want if r not in got][:5]
         raise AssertionError(
