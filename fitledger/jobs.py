@@ -9,11 +9,13 @@ mapping, so the same code runs over files, generated data or test frames.
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitledger.plans import clients, ingest, packages, payments, quality, revenue, schedule, sessions
+from fitledger.plans import (clients, generate, ingest, packages, payments, quality, revenue, schedule,
+                             sessions)
 from fitledger.sources.snapshots import SnapshotStore
 from fitledger.sources.tables import Tables, conform
 from fitledger.sources.workdir import job_dir
@@ -131,3 +133,23 @@ def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None) ->
 def run_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the six business reports; returns each report's row count."""
     return ingest.run_reports(Tables(spark, root), out or job_dir(spark, "run_reports", root))
+
+# Seeded stand-in data.  Each generator reads the existing tables and returns new rows.
+gen_clients = _job(generate.gen_clients)
+gen_progress = _job(generate.gen_progress)
+gen_schedule = _job(generate.gen_schedule)
+gen_slot_bookings = _job(generate.gen_slot_bookings)
+gen_pair_bookings = _job(generate.gen_pair_bookings)
+gen_packages = _job(generate.gen_packages)
+backfill_packages = _job(generate.backfill_packages)
+gen_sessions = _job(generate.gen_sessions)
+gen_news = _job(generate.gen_news)
+gen_reviews = _job(generate.gen_reviews)
+gen_payments = _job(generate.gen_payments)
+sample_rows = _job(generate.sample_rows)
+
+
+def load_seed_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Generate, validate and write a complete seeded dataset; returns rows per table."""
+    store = SnapshotStore(spark, out or job_dir(spark, "load_seed_dataset", root) + "/" + uuid.uuid4().hex)
+    return generate.load_seed_dataset(Tables(spark, root), store)
