@@ -333,14 +333,6 @@ def sample_rows(t: Tables, n: int = 1000, seed: int = 42) -> DataFrame:
     return take_smallest(b, [order_hash(seed, "sample.booking", F.col("slot_id")), F.col("slot_id")], n)
 
 
-def assign_ids(existing: DataFrame, new: DataFrame, id_col: str, order: list[str],
-               new_col: str | None = None) -> DataFrame:
-    """Give `new` rows dense ids M+1, M+2, ... in `order` (total), M the largest existing id."""
-    base = _max_id(existing, id_col)
-    idx = dense_index(new, order, "__k")
-    return idx.withColumn(new_col or id_col, F.lit(base) + F.col("__k")).drop("__k")
-
-
 SEED_SIZES = {"clients": 100, "progress": 200, "days": 30, "slot_bookings": 80,
               "pair_bookings": 50, "packages": 50, "sessions": 50, "news": 20, "reviews": 20,
               "payments": 50}

@@ -74,3 +74,43 @@ class SnapshotStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
+
+
+class SegmentedTable:
+    """An append-only table kept as one complete Parquet folder per accepted batch.
+
+    `<base>/<table>/segment=<batch id>/`; only segments holding `_SUCCESS` are
+    read, so a batch becomes visible all at once, and a batch id that already
+    has a complete segment is never written again.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, table: str, schema):
+        self.spark = spark
+        self.dir = f"{base.rstrip('/')}/{table}"
+        self.schema = schema
+
+    def _segments(self) -> dict[str, str]:
+        fs, jpath = _fs(self.spark, self.dir)
+        if not fs.exists(jpath):
+            return {}
+        jvm = self.spark.sparkContext._jvm
+        out = {}
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("segment="):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
+                    out[name[len("segment="):]] = status.getPath().toString()
+        return out
+
+    def has(self, batch_id: str) -> bool:
+        return batch_id in self._segments()
+
+    def read(self, exclude: str | None = None) -> DataFrame:
+        paths = [p for b, p in sorted(self._segments().items()) if b != exclude]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def append(self, df: DataFrame, batch_id: str) -> None:
+        if not self.has(batch_id):
+            df.write.mode("overwrite").parquet(f"{self.dir}/segment={batch_id}")
