@@ -19,6 +19,8 @@ from fitledger.plans import (clients, generate, ingest, packages, payments, qual
 from fitledger.sources.snapshots import SnapshotStore
 from fitledger.sources.tables import Tables, conform
 from fitledger.sources.workdir import job_dir
+from fitledger.streaming import io as stream_io
+from fitledger.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -153,3 +155,44 @@ def load_seed_dataset(spark: SparkSession, root: str, out: str | None = None) ->
     """Generate, validate and write a complete seeded dataset; returns rows per table."""
     store = SnapshotStore(spark, out or job_dir(spark, "load_seed_dataset", root) + "/" + uuid.uuid4().hex)
     return generate.load_seed_dataset(Tables(spark, root), store)
+
+
+# Streams over a table's Parquet files.  Without `out`, results and checkpoints
+# live in a folder of this input under spark.checkpoint.dir, so calling a job
+# again resumes from its checkpoint instead of counting rows twice.
+def _stream_out(spark: SparkSession, name: str, root: str, out: str | None) -> str:
+    return out or job_dir(spark, name, root)
+
+
+def stream_discount_impact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    src = stream_io.stream_table(spark, root, "payment")
+    return stream_jobs.stream_discount_impact(Tables(spark, root), src,
+                                          _stream_out(spark, "stream_discount_impact", root, out))
+
+
+def stream_daily_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    src = stream_io.stream_table(spark, root, "payment")
+    return stream_jobs.stream_daily_revenue(Tables(spark, root), src,
+                                        _stream_out(spark, "stream_daily_revenue", root, out))
+
+
+def stream_session_status_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    src = stream_io.stream_table(spark, root, "training_session")
+    return stream_jobs.stream_session_status_counts(
+        spark, src, _stream_out(spark, "stream_session_status_counts", root, out))
+
+
+def stream_latest_progress(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    src = stream_io.stream_table(spark, root, "progress")
+    return stream_jobs.stream_latest_progress(spark, src, _stream_out(spark, "stream_latest_progress", root, out))
+
+
+def stream_dedup_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    src = stream_io.stream_table(spark, root, "payment")
+    return stream_jobs.stream_dedup_payments(spark, src, _stream_out(spark, "stream_dedup_payments", root, out))
+
+
+def stream_full_class_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    src = stream_io.stream_table(spark, root, "schedule_client")
+    return stream_jobs.stream_full_class_alerts(spark, src,
+                                            _stream_out(spark, "stream_full_class_alerts", root, out))
