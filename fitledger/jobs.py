@@ -45,6 +45,7 @@ session_type_summary = _job(sessions.session_type_summary)
 session_location = _job(sessions.session_location)
 location_distribution = _job(sessions.location_distribution)
 next_session = _job(sessions.next_session)
+approx_duration_quantiles = _job(sessions.approx_duration_quantiles)
 
 # Revenue over time, per discount and per payer.
 monthly_revenue = _job(revenue.monthly_revenue)
@@ -56,6 +57,7 @@ top_clients_by_revenue = _job(revenue.top_clients_by_revenue)
 repeat_package_payments = _job(revenue.repeat_package_payments)
 retention_cohorts = _job(revenue.retention_cohorts)
 approx_unique_payers_by_country = _job(revenue.approx_unique_payers_by_country)
+payer_groups = _job(revenue.payer_groups)
 
 # Package usage.
 package_usage = _job(packages.package_usage)

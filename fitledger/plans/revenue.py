@@ -228,3 +228,34 @@ FROM payment p JOIN (SELECT DISTINCT phone, country_name FROM client) c ON c.pho
 WHERE p.status = 'Completed'
 GROUP BY 1
 """
+
+
+def payer_groups(t: Tables) -> DataFrame:
+    """Phones linked by paying for each other's packages, grouped into connected components.
+
+    An edge joins a payment's phone and its package owner's phone when both
+    are known and differ (any status).  Each phone of a group of two or more
+    gets the group's smallest phone as group_id and the group's size.
+    """
+    from fitledger.operators.graph import connected_components
+
+    pay = t.payment.select("payment_id", "client_phone", "package_id").dropDuplicates(["payment_id"])
+    owners = t.prepaid_package.select("package_id", F.col("client_phone").alias("owner"))
+    edges = (pay.join(owners, "package_id")
+             .select(F.col("client_phone").alias("src"), F.col("owner").alias("dst")))
+    comp = connected_components(edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comp.join(sizes, "component").select(
+        F.col("vertex").alias("phone"), F.col("component").alias("group_id"), "group_size")
+
+
+PAYER_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT p.client_phone AS a, k.client_phone AS b
+  FROM payment p JOIN prepaid_package k ON k.package_id = p.package_id
+  WHERE p.client_phone IS NOT NULL AND k.client_phone IS NOT NULL AND p.client_phone <> k.client_phone),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+reach(v, w) AS (SELECT a, a FROM u UNION SELECT reach.v, u.b FROM reach JOIN u ON u.a = reach.w),
+c AS (SELECT v AS phone, min(w) AS group_id FROM reach GROUP BY v)
+SELECT phone, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM c
+"""
