@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitledger.plans import (clients, generate, ingest, packages, payments, quality, revenue, schedule,
-                             sessions)
+from fitledger.plans import (clients, generate, ingest, models, packages, payments, quality, revenue,
+                             schedule, sessions)
 from fitledger.sources.snapshots import SnapshotStore
 from fitledger.sources.tables import Tables, conform
 from fitledger.sources.workdir import job_dir
@@ -84,6 +84,12 @@ progress_monthly = _job(clients.progress_monthly)
 review_summary_by_trainer = _job(clients.review_summary_by_trainer)
 news_activity = _job(clients.news_activity)
 
+# Learned scores.
+payment_failure_model = _job(models.payment_failure_model)
+session_cancellation_model = _job(models.session_cancellation_model)
+client_churn_model = _job(models.client_churn_model)
+client_segments = _job(models.client_segments)
+
 # Data quality over the declared rules.
 check_primary_key = _job(quality.check_primary_key)
 check_unique = _job(quality.check_unique)
