@@ -41,12 +41,15 @@ def neighbor_values(
     values: Sequence[str],
     direction: str = "prev",
     prefix: str = "prev_",
+    distinct_on: str | None = None,
 ) -> DataFrame:
     """Add `<prefix><v>` for each v in `values`: the value on the neighbouring row.
 
     Rows of one `group` are ordered by `order` ascending (NULLs last), then by
     `tiebreak` ascending.  `direction` is "prev" (like `lag`) or "next" (like
-    `lead`).  The first (last) row of a group gets NULLs.
+    `lead`).  The first (last) row of a group gets NULLs.  With `distinct_on`,
+    repeated deliveries (rows equal in that key, hence in group and bucket)
+    are collapsed inside the same shuffle that the window uses.
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
@@ -59,6 +62,10 @@ def neighbor_values(
         _B: bucket,
     })
     gkeys = [_G, _GN]
+    # One hash shuffle on (group, bucket) serves the de-duplication and the window.
+    keyed = keyed.repartition(*gkeys, _B)
+    if distinct_on is not None:
+        keyed = keyed.dropDuplicates([*gkeys, _B, distinct_on])
     part = Window.partitionBy(*gkeys, _B)
     inner = part.orderBy(F.col(order).asc_nulls_last(), F.col(tiebreak).asc())
     step = F.lag if prev else F.lead

@@ -86,13 +86,20 @@ def revenue_by_country(t: Tables) -> DataFrame:
     The country is the payer's (not the package owner's); a payer phone with
     several client rows counts once per distinct country among them, and a
     payment whose phone matches no client is left out.
+
+    Payments are first reduced to one row per phone (count and exact sum,
+    combined map-side), so the join to clients sees one row per payer however
+    many payments a busy phone makes, and the payer count needs no
+    distinct-count expansion.
     """
-    pn = completed_payments(t).select("payment_id", "client_phone", "net_amount")
-    joined = pn.join(payer_countries(t), pn.client_phone == F.col("phone"), "inner")
+    per_phone = (completed_payments(t).where(F.col("client_phone").isNotNull())
+                 .groupBy("client_phone")
+                 .agg(F.count(F.lit(1)).alias("__n"), F.sum("net_amount").alias("__net")))
+    joined = per_phone.join(payer_countries(t), F.col("client_phone") == F.col("phone"), "inner")
     agg = joined.groupBy("country_name").agg(
-        F.countDistinct("client_phone").alias("unique_payers"),
-        F.count("payment_id").alias("payments_count"),
-        F.sum("net_amount").cast(money.TOTAL).alias("total_revenue"),
+        F.count(F.lit(1)).alias("unique_payers"),
+        F.sum("__n").cast("bigint").alias("payments_count"),
+        F.sum("__net").cast(money.TOTAL).alias("total_revenue"),
     )
     return (agg.withColumn("revenue_per_payer",
                            money.rounded_ratio(F.col("total_revenue"), F.col("unique_payers")))
@@ -108,10 +115,10 @@ def payment_history(t: Tables) -> DataFrame:
     many tasks (see `neighbor_values`).
     """
     pay = t.payment.select("payment_id", "client_phone", "date_payment", "package_id", "status")
-    pay = pay.dropDuplicates(["payment_id"])
     bucket = F.coalesce(F.to_date("date_payment"), F.lit("9999-12-31").cast("date"))
     with_prev = neighbor_values(pay, "client_phone", "date_payment", "payment_id", bucket,
-                                ["date_payment", "package_id"], direction="prev", prefix="prev_")
+                                ["date_payment", "package_id"], direction="prev", prefix="prev_",
+                                distinct_on="payment_id")
     return (with_prev.select(
         "payment_id", "client_phone", "date_payment", "package_id", "status",
         F.col("prev_date_payment").alias("prev_payment_date"),
