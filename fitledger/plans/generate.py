@@ -23,7 +23,8 @@ from fitledger.operators.dense import dense_index, permuted_indices, take_smalle
 from fitledger.operators.pairs import sample_matched_pairs
 from fitledger.sources.tables import Tables, conform
 
-# Value lists of the original seed script, in its order.
+# Seed value lists: client names, genders and goals, slot locations, booking and session
+# statuses, session types, post titles and channels, payment methods and statuses.
 FIRST_NAMES = ["Anna", "Mark", "Eva", "Fred", "Ingrid", "Oliver"]
 LAST_NAMES = ["Hansen", "Lund", "Berg", "Kroll", "Schmidt", "Kovalski"]
 GENDERS = ["M", "F"]
@@ -315,7 +316,7 @@ def gen_payments(t: Tables, n: int = 50, seed: int = 42,
 
 
 def seed_discounts(spark: SparkSession, as_of: dt.date) -> DataFrame:
-    """The five discounts of the original seed script, dated relative to `as_of`."""
+    """The five standard discounts of a fresh seeded dataset, dated relative to `as_of`."""
     d = dt.timedelta
     rows = [
         (1, "Welcome Bonus", Decimal(10), as_of, as_of + d(days=30)),
