@@ -9,6 +9,7 @@ so Catalyst still prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,10 +50,30 @@ def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
     return df.select(*cols)
 
 
+# Per session: (path, modification time, length) -> conformed DataFrame.  Listing a
+# table and reading its Parquet footers costs a round trip to storage per query;
+# an unchanged file can reuse the analysed plan.
+_READS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    st = fs.getFileStatus(jpath)
+    return st.getModificationTime(), st.getLen()
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read `<root>/<table>.parquet` conformed to the declared schema."""
-    raw = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
-    return conform(raw, table)
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    key = (path, _stamp(spark, path))
+    cache = _READS.setdefault(spark, {})
+    if key not in cache or key[1] is None:
+        cache[key] = conform(spark.read.parquet(path), table)
+    return cache[key]
 
 
 class Tables(Mapping[str, DataFrame]):
