@@ -65,7 +65,8 @@ def slot_utilization(t: Tables) -> DataFrame:
 
 def slot_headcount(t: Tables) -> DataFrame:
     """Per booked schedule slot: bookings by status and distinct clients."""
-    b = bookings(t).where(F.col("schedule_id").isNotNull())
+    # Copies are identical, so filtering before de-duplication is equivalent and shuffles less.
+    b = t.schedule_client.where(F.col("schedule_id").isNotNull()).dropDuplicates(["slot_id"])
     st = F.col("status")
     return b.groupBy("schedule_id").agg(
         F.count(F.lit(1)).alias("bookings"),
@@ -98,7 +99,7 @@ def session_slot_mismatch(t: Tables) -> DataFrame:
 
 def cancellation_rate_by_client(t: Tables) -> DataFrame:
     """Per booking phone: bookings, cancellations and the cancellation rate."""
-    b = bookings(t).where(F.col("client_phone").isNotNull())
+    b = t.schedule_client.where(F.col("client_phone").isNotNull()).dropDuplicates(["slot_id"])
     agg = b.groupBy("client_phone").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.count(F.when(F.col("status") == "Cancelled", 1)).alias("cancelled"),
@@ -112,15 +113,13 @@ def approx_top_booked_clients(t: Tables, share: float = 0.01) -> DataFrame:
     Counting per phone is a partial aggregation, so the busiest phone is
     combined inside each task before the shuffle; the counts are exact, which
     is within any stated error, and only clients above the threshold leave
-    the aggregation.  The total is a one-row aggregate joined by broadcast.
+    the aggregation.  The total is a scalar subquery over the same bookings.
     """
     b = bookings(t)
-    total = b.agg(F.count(F.lit(1)).alias("__total"))
+    total = b.agg(F.count(F.lit(1))).scalar()
     per = (b.where(F.col("client_phone").isNotNull())
            .groupBy("client_phone").agg(F.count(F.lit(1)).alias("approx_bookings")))
-    return (per.crossJoin(F.broadcast(total))
-            .where(F.col("approx_bookings") >= F.lit(share) * F.col("__total"))
-            .select("client_phone", "approx_bookings"))
+    return per.where(F.col("approx_bookings") >= F.lit(share) * total)
 
 
 # Reference SQL (DuckDB).
