@@ -65,6 +65,7 @@ expiring_packages = _job(packages.expiring_packages)
 sessions_beyond_package = _job(packages.sessions_beyond_package)
 unpaid_packages = _job(packages.unpaid_packages)
 time_to_first_session = _job(packages.time_to_first_session)
+package_sales_by_size = _job(packages.package_sales_by_size)
 
 # Schedules and bookings.
 trainer_workload = _job(schedule.trainer_workload)
@@ -83,6 +84,7 @@ weight_trend = _job(clients.weight_trend)
 progress_monthly = _job(clients.progress_monthly)
 review_summary_by_trainer = _job(clients.review_summary_by_trainer)
 news_activity = _job(clients.news_activity)
+trainer_rating_trend = _job(clients.trainer_rating_trend)
 
 # Learned scores.
 payment_failure_model = _job(models.payment_failure_model)

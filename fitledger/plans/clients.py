@@ -133,6 +133,23 @@ def review_summary_by_trainer(t: Tables) -> DataFrame:
     )
 
 
+def trainer_rating_trend(t: Tables) -> DataFrame:
+    """Per trainer and month of review: reviews by their clients, rated ones and mean rating.
+
+    Shows whether a trainer's service quality changes over time.  Reviews are
+    assigned as in `review_summary_by_trainer`; the month is that of created_at
+    (NULL dates form their own month).
+    """
+    r = t.review.distinct()
+    trainers = t.client.select(F.col("phone").alias("client_phone"), "trainer_id").distinct()
+    month = F.trunc(F.to_date("created_at"), "month").alias("month")
+    return r.join(trainers, "client_phone").groupBy("trainer_id", month).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("rating").alias("rated"),
+        money.exact_mean(F.col("rating"), T.DecimalType(6, 2)).alias("avg_rating"),
+    )
+
+
 def news_activity(t: Tables) -> DataFrame:
     """Posts, characters and reposts per trainer, month and channel."""
     n = t.news.select("trainer_id", "title", "date_news", "source", "text_news")
@@ -211,6 +228,17 @@ JOIN (SELECT DISTINCT phone, trainer_id FROM client) c ON c.phone = r.client_pho
 GROUP BY c.trainer_id
 """
 
+TRAINER_RATING_TREND_SQL = """
+SELECT c.trainer_id, date_trunc('month', r.created_at)::DATE AS month, count(*) AS reviews,
+       count(r.rating) AS rated,
+       CASE WHEN count(r.rating) > 0 THEN
+         ((2 * sum(r.rating * 100)::HUGEINT + count(r.rating)) // (2 * count(r.rating)) * 0.01)::DECIMAL(6,2)
+       END AS avg_rating
+FROM (SELECT DISTINCT * FROM review) r
+JOIN (SELECT DISTINCT phone, trainer_id FROM client) c ON c.phone = r.client_phone
+GROUP BY 1, 2
+"""
+
 NEWS_ACTIVITY_SQL = """
 WITH rep AS (SELECT trainer_id, title, date_news FROM news
              WHERE trainer_id IS NOT NULL AND title IS NOT NULL AND date_news IS NOT NULL

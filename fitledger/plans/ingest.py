@@ -134,3 +134,47 @@ def run_reports(t: Tables, out: str) -> DataFrame:
                                              F.count(F.lit(1)).alias("row_count"))
               for name in _reports()]
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+# Reference SQL (DuckDB), generated from the declared rules like the job itself.
+def _ingest_sql() -> str:
+    ctes = []
+    for table in schema.TABLE_ORDER:
+        cols = [c for c, _ in schema.COLUMNS[table]]
+        key = schema.PRIMARY_KEYS[table]
+        required = [c for tbl, c in schema.NOT_NULLS if tbl == table]
+        null_req = " OR ".join(f"{c} IS NULL" for c in required) or "FALSE"
+        orphan = " OR ".join(
+            f"({fk.column} IS NOT NULL AND {fk.column} NOT IN (SELECT {fk.parent_key} FROM {fk.parent}_ok "
+            f"WHERE {fk.parent_key} IS NOT NULL))"
+            for fk in schema.FOREIGN_KEYS if fk.child == table) or "FALSE"
+        ctes.append(f"""{table}_d AS (SELECT DISTINCT {', '.join(cols)} FROM {table}),
+{table}_q AS (SELECT *, CASE WHEN {key} IS NULL THEN 'null_key' WHEN {null_req} THEN 'null_required'
+  WHEN {key} IN (SELECT {key} FROM {table}_d WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  THEN 'duplicate_key' WHEN {orphan} THEN 'orphan' ELSE 'accepted' END AS quality FROM {table}_d),
+{table}_ok AS (SELECT * FROM {table}_q WHERE quality = 'accepted')""")
+    stats = "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+        f"(SELECT count(*) FROM {t}_q WHERE quality = 'accepted') AS rows_accepted, "
+        f"(SELECT count(*) FROM {t}_q WHERE quality <> 'accepted') AS rows_quarantined"
+        for t in schema.TABLE_ORDER)
+    return "WITH " + ",\n".join(ctes) + "\n" + stats
+
+
+INGEST_RAW_TABLES_SQL = _ingest_sql()
+
+
+def _run_reports_sql() -> str:
+    from fitledger.plans import payments, sessions
+
+    sql = {"discount_impact": payments.DISCOUNT_IMPACT_SQL,
+           "revenue_by_country": payments.REVENUE_BY_COUNTRY_SQL,
+           "session_type_summary": sessions.SESSION_TYPE_SUMMARY_SQL,
+           "location_distribution": sessions.LOCATION_DISTRIBUTION_SQL,
+           "payment_history": payments.PAYMENT_HISTORY_SQL,
+           "next_session": sessions.NEXT_SESSION_SQL}
+    return "\nUNION ALL ".join(f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({q}) r"
+                               for name, q in sql.items())
+
+
+RUN_REPORTS_SQL = _run_reports_sql()

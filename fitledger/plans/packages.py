@@ -11,7 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fitledger.functions import money
+from fitledger.functions.sqltext import round_ratio
+from fitledger.plans.payments import COMPLETED_PAYMENTS_SQL, completed_payments
 from fitledger.sources.tables import Tables
 
 USED = ("Completed", "Planned")
@@ -92,6 +96,28 @@ def time_to_first_session(t: Tables) -> DataFrame:
                     F.datediff(F.col("first_session_day"), F.col("first_paid")).alias("days_to_first_session")))
 
 
+def package_sales_by_size(t: Tables) -> DataFrame:
+    """Per package size (number_sessions as written): packages sold, paid and the money taken.
+
+    For pricing bundles: packages counts package rows and avg_price their
+    mean non-NULL price; paid_packages counts those with a completed payment;
+    completed_payments, gross_revenue and net_revenue cover completed
+    payments of those packages, priced as in `payment_amounts`.  Payments are
+    first reduced per package, so the join to packages is one row per package.
+    """
+    per_pkg = completed_payments(t).groupBy("package_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("gross_amount").alias("__g"), F.sum("net_amount").alias("__net"))
+    pk = t.prepaid_package.select("package_id", "number_sessions", "price_package")
+    return pk.join(per_pkg, "package_id", "left").groupBy("number_sessions").agg(
+        F.count(F.lit(1)).alias("packages"),
+        money.exact_mean(F.col("price_package"), T.DecimalType(12, 2)).alias("avg_price"),
+        F.count("__n").alias("paid_packages"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("completed_payments"),
+        F.sum("__g").cast(money.TOTAL).alias("gross_revenue"),
+        F.sum("__net").cast(money.TOTAL).alias("net_revenue"),
+    )
+
+
 # Reference SQL (DuckDB).
 _COUNTS = """(SELECT package_id,
         count(*) FILTER (WHERE status = 'Completed') AS completed,
@@ -141,3 +167,15 @@ SELECT pk.package_id, pk.first_paid, fs.first_session_day,
        (fs.first_session_day - pk.first_paid)::INTEGER AS days_to_first_session
 FROM pk LEFT JOIN fs USING (package_id)
 """
+
+PACKAGE_SALES_BY_SIZE_SQL = f"""
+WITH pp AS (SELECT package_id, count(*) AS n, sum(gross_amount) AS g, sum(net_amount) AS net
+            FROM ({COMPLETED_PAYMENTS_SQL}) cp GROUP BY 1)
+SELECT k.number_sessions, count(*) AS packages,
+       CASE WHEN count(k.price_package) > 0 THEN
+         {round_ratio("sum(k.price_package)", "count(k.price_package)", 2, 0, "DECIMAL(12,2)")} END AS avg_price,
+       count(pp.n) AS paid_packages, coalesce(sum(pp.n), 0)::BIGINT AS completed_payments,
+       sum(pp.g)::DECIMAL(38,2) AS gross_revenue, sum(pp.net)::DECIMAL(38,2) AS net_revenue
+FROM prepaid_package k LEFT JOIN pp USING (package_id)
+GROUP BY k.number_sessions
+"""
