@@ -42,6 +42,7 @@ revenue_by_country = _job(payments.revenue_by_country)
 payment_history = _job(payments.payment_history)
 session_info = _job(sessions.session_info)
 session_type_summary = _job(sessions.session_type_summary)
+trainer_revenue = _job(sessions.trainer_revenue)
 session_location = _job(sessions.session_location)
 location_distribution = _job(sessions.location_distribution)
 next_session = _job(sessions.next_session)
