@@ -84,3 +84,21 @@ def append_batch(spark: SparkSession, target: SegmentedTable, batch: DataFrame,
         [(before, n, accepted, before + n if accepted else before)],
         "rows_before bigint, batch_rows bigint, accepted boolean, rows_after bigint")
     return result, violations
+
+
+def insert_rows(spark: SparkSession, target: SegmentedTable, rows: DataFrame, table: str,
+                refs: Tables, batch_id: str, order: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Insert new rows the way the declared table expects them.
+
+    Omitted defaulted columns are filled, rows without the serial key get
+    dense ids above the current maximum (following `order`, which must be
+    total), the batch is conformed to the declared schema, validated as a
+    whole against keys and references, and appended all or nothing.
+    """
+    batch = apply_defaults(rows, table)
+    key = schema.PRIMARY_KEYS[table]
+    if key not in batch.columns:
+        if not order:
+            raise ValueError(f"rows lack {key}; give an order to number them")
+        batch = assign_ids(target.read(), batch, key, order)
+    return append_batch(spark, target, conform(batch, table), batch_id, refs, table)

@@ -122,3 +122,15 @@ def test_append_all_or_nothing(spark, t, scratch):
     res, viol = changes.append_batch(spark, target, bad, "b2", t)
     assert tuple(res.first()) == (11, 2, False, 11) and target.read().count() == 11
     assert {r.rule for r in viol.collect()} == {"orphan", "existing_key"}
+
+
+def test_insert_rows_fills_defaults_and_numbers_rows(spark, t, scratch):
+    target = SegmentedTable(spark, f"{scratch}/insert", "schedule_client", schema.struct_type("schedule_client"))
+    target.append(t.schedule_client, "initial")
+    new = spark.createDataFrame([(2, "C"), (1, "E")], "schedule_id long, client_phone string")
+    res, viol = changes.insert_rows(spark, target, new, "schedule_client", t, "b1",
+                                    order=["schedule_id", "client_phone"])
+    assert tuple(res.first()) == (7, 2, True, 9) and viol.count() == 0
+    added = {r.slot_id: (r.schedule_id, r.client_phone, r.status)
+             for r in target.read().where(F.col("slot_id") > 7).collect()}
+    assert added == {8: (1, "E", "Pending"), 9: (2, "C", "Pending")}
