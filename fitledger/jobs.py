@@ -172,7 +172,7 @@ def load_seed_dataset(spark: SparkSession, root: str, out: str | None = None) ->
 # live in a folder of this input under spark.checkpoint.dir, so calling a job
 # again resumes from its checkpoint instead of counting rows twice.
 def _stream_out(spark: SparkSession, name: str, root: str, out: str | None) -> str:
-    return out or job_dir(spark, name, root)
+    return out or job_dir(spark, name, root, stream=True)
 
 
 def stream_discount_impact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ skip and the next write does not reuse.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
@@ -23,6 +25,15 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """(modification time, length) of a file or folder, or None when it does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    st = fs.getFileStatus(jpath)
+    return st.getModificationTime(), st.getLen()
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, bool]]:
     fs, jpath = _fs(spark, table_dir)
     if not fs.exists(jpath):
@@ -76,12 +87,37 @@ class SnapshotStore:
         return path
 
 
+def attempt_name(prefix: str, ident: str | int) -> str:
+    """Folder name of one write attempt: `<prefix>=<ident>.<random>`.
+
+    Every attempt writes a fresh folder, so nothing is ever overwritten or
+    deleted; readers use only attempts that hold `_SUCCESS`.
+    """
+    return f"{prefix}={ident}.{uuid.uuid4().hex[:12]}"
+
+
+def _complete_attempts(spark: SparkSession, folder: str, prefix: str) -> dict[str, str]:
+    """ident -> path of one complete attempt under `folder`."""
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return {}
+    jvm = spark.sparkContext._jvm
+    out: dict[str, str] = {}
+    for status in sorted(fs.listStatus(jpath), key=lambda st: st.getPath().getName()):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            ident = name[len(prefix) + 1:].split(".", 1)[0]
+            if ident not in out and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
+                out[ident] = status.getPath().toString()
+    return out
+
+
 class SegmentedTable:
     """An append-only table kept as one complete Parquet folder per accepted batch.
 
-    `<base>/<table>/segment=<batch id>/`; only segments holding `_SUCCESS` are
-    read, so a batch becomes visible all at once, and a batch id that already
-    has a complete segment is never written again.
+    `<base>/<table>/segment=<batch id>.<attempt>/`; only segments holding
+    `_SUCCESS` are read, so a batch becomes visible all at once, and a batch
+    id that already has a complete segment is never written again.
     """
 
     def __init__(self, spark: SparkSession, base: str, table: str, schema):
@@ -90,17 +126,7 @@ class SegmentedTable:
         self.schema = schema
 
     def _segments(self) -> dict[str, str]:
-        fs, jpath = _fs(self.spark, self.dir)
-        if not fs.exists(jpath):
-            return {}
-        jvm = self.spark.sparkContext._jvm
-        out = {}
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("segment="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
-                    out[name[len("segment="):]] = status.getPath().toString()
-        return out
+        return _complete_attempts(self.spark, self.dir, "segment")
 
     def has(self, batch_id: str) -> bool:
         return batch_id in self._segments()
@@ -112,5 +138,7 @@ class SegmentedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, df: DataFrame, batch_id: str) -> None:
+        if "." in batch_id or "/" in batch_id:
+            raise ValueError("batch ids may not contain '.' or '/'")
         if not self.has(batch_id):
-            df.write.mode("overwrite").parquet(f"{self.dir}/segment={batch_id}")
+            df.write.mode("errorifexists").parquet(f"{self.dir}/{attempt_name('segment', batch_id)}")

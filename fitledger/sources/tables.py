@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitledger import schema
+from fitledger.sources.snapshots import file_stamp
 
 
 class SchemaError(ValueError):
@@ -56,20 +57,10 @@ def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
 _READS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
-def _stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return None
-    st = fs.getFileStatus(jpath)
-    return st.getModificationTime(), st.getLen()
-
-
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read `<root>/<table>.parquet` conformed to the declared schema."""
     path = f"{root.rstrip('/')}/{table}.parquet"
-    key = (path, _stamp(spark, path))
+    key = (path, file_stamp(spark, path))
     cache = _READS.setdefault(spark, {})
     if key not in cache or key[1] is None:
         cache[key] = conform(spark.read.parquet(path), table)

@@ -2,9 +2,11 @@
 
 On a cluster that is the shared folder named by `spark.checkpoint.dir`, never
 a machine-local temporary folder.  Each job writes under
-`<checkpoint dir>/fitledger/<job>/<input id>`, where the input id is derived
-from the input folder, so a rerun over the same input finds and resumes the
-earlier run's output.
+`<checkpoint dir>/fitledger/<job>/<input id>`.  For batch jobs the input id
+covers the input folder, the library version and each table file's size and
+modification time, so a rerun over unchanged input resumes the earlier run's
+output while changed input starts afresh.  Streams use the folder alone, so
+new files in it are picked up from the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -13,6 +15,9 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from fitledger import __version__, schema
+from fitledger.sources.snapshots import file_stamp
+
 
 def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -21,8 +26,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, input_root: str) -> str:
-    digest = hashlib.sha1(input_root.encode()).hexdigest()[:12]
+def job_dir(spark: SparkSession, job: str, input_root: str, stream: bool = False) -> str:
+    root = input_root.rstrip("/")
+    parts = [root]
+    if not stream:
+        parts.append(__version__)
+        parts += [f"{t}:{file_stamp(spark, f'{root}/{t}.parquet')}" for t in schema.TABLE_ORDER]
+    digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/fitledger/{job}/{digest}"
 
 

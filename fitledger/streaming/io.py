@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fitledger import schema
-from fitledger.sources.snapshots import _MARKER, _fs
+from fitledger.sources.snapshots import _complete_attempts, attempt_name
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
@@ -31,7 +31,7 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 class EpochTable:
-    """A result table rewritten by each micro-batch as `<dir>/epoch=<n>`."""
+    """A result table rewritten by each micro-batch as `<dir>/epoch=<n>.<attempt>`."""
 
     def __init__(self, spark: SparkSession, path: str, struct: T.StructType):
         self.spark = spark
@@ -39,17 +39,7 @@ class EpochTable:
         self.struct = struct
 
     def _epochs(self) -> list[tuple[int, str]]:
-        fs, jpath = _fs(self.spark, self.dir)
-        if not fs.exists(jpath):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        out = []
-        for st in fs.listStatus(jpath):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("epoch="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), _MARKER)):
-                    out.append((int(name[len("epoch="):]), st.getPath().toString()))
-        return sorted(out)
+        return sorted((int(e), p) for e, p in _complete_attempts(self.spark, self.dir, "epoch").items())
 
     def latest(self) -> DataFrame | None:
         eps = self._epochs()
@@ -72,6 +62,6 @@ class EpochTable:
             if any(e == epoch for e, _ in self._epochs()):
                 return
             out = merge(self.latest_before(epoch), batch).select(*self.struct.fieldNames())
-            out.write.mode("overwrite").parquet(f"{self.dir}/epoch={epoch}")
+            out.write.mode("errorifexists").parquet(f"{self.dir}/{attempt_name('epoch', epoch)}")
 
         return write
