@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from fitledger import schema
 from fitledger.functions import money
 from fitledger.plans.payments import COMPLETED_PAYMENTS_SQL, DISCOUNT_IMPACT_SQL, revenue_totals
-from fitledger.streaming.io import EpochTable, stream_table
+from fitledger.streaming.io import EpochTable
 from fitledger.sources.tables import Tables
 
 
