@@ -59,9 +59,10 @@ def _draw_from(rows: DataFrame, key: str, count: int, seed: int, tag: str, by: F
 
 
 def _ts(as_of) -> F.Column:
-    if isinstance(as_of, dt.datetime):
-        return F.lit(as_of).cast("timestamp_ntz")
-    return F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    """`as_of` as a zone-free timestamp, built from text so no time zone can shift it."""
+    if not isinstance(as_of, dt.datetime):
+        as_of = dt.datetime.combine(as_of, dt.time())
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _seconds(c: F.Column) -> F.Column:
