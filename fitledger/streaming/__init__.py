@@ -1,0 +1 @@
+"""Structured Streaming jobs (`jobs`) and their sources and result tables (`io`)."""
