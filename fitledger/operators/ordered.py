@@ -7,10 +7,11 @@ into coarse buckets (for example the calendar day of a timestamp):
 
 1. rows are windowed per (group, bucket), which spreads a hot group over as
    many tasks as it has buckets; the same window gives each row's position
-   and its bucket's size, so bucket edges need no extra shuffle;
+   and its bucket's size;
 2. the edge row of every bucket (its last row for "previous", its first for
-   "next") is windowed per group.  There is at most one such row per bucket,
-   and the number of buckets is bounded by the calendar, not by data volume;
+   "next") is found by a max_by / min_by aggregation and windowed per group.
+   There is one such row per bucket, and the number of buckets is bounded by
+   the calendar, not by data volume;
 3. rows at a bucket edge take their neighbour from the adjacent bucket's
    edge row, joined back on (group, bucket).
 
@@ -56,14 +57,14 @@ def neighbor_values(
     prev = direction == "prev"
     # Exact surrogate for a nullable group key: (value or '', is-null flag),
     # so plain equi-joins and partitioning work without null-safe comparison.
-    keyed = df.withColumns({
+    base = df.withColumns({
         _G: F.coalesce(F.col(group).cast("string"), F.lit("")),
         _GN: F.col(group).isNull(),
         _B: bucket,
     })
     gkeys = [_G, _GN]
     # One hash shuffle on (group, bucket) serves the de-duplication and the window.
-    keyed = keyed.repartition(*gkeys, _B)
+    keyed = base.repartition(*gkeys, _B)
     if distinct_on is not None:
         keyed = keyed.dropDuplicates([*gkeys, _B, distinct_on])
     part = Window.partitionBy(*gkeys, _B)
@@ -72,9 +73,15 @@ def neighbor_values(
     rows = keyed.withColumns({_RN: F.row_number().over(inner), _CNT: F.count(F.lit(1)).over(part)})
     rows = rows.withColumns({prefix + v: step(F.col(v)).over(inner) for v in values})
 
-    # The edge row a neighbouring bucket needs: last row for "prev", first for "next".
-    edge_row = (F.col(_RN) == F.col(_CNT)) if prev else (F.col(_RN) == 1)
-    edges = rows.where(edge_row).select(*gkeys, _B, *[F.col(v).alias("__e_" + v) for v in values])
+    # The edge row a neighbouring bucket needs (last row for "prev", first for
+    # "next") comes from an aggregation with map-side partial results, so this
+    # branch shuffles about one row per bucket and task, not every row.  Within a
+    # bucket the order values are all non-NULL or all NULL, so comparing
+    # (order, tiebreak) structs follows the window's ordering.
+    pick = F.max_by if prev else F.min_by
+    rank = F.struct(F.col(order), F.col(tiebreak))
+    edges = base.groupBy(*gkeys, _B).agg(
+        *[pick(F.col(v), rank).alias("__e_" + v) for v in values])
     across = Window.partitionBy(*gkeys).orderBy(F.col(_B).asc())
     carried = edges.select(
         *gkeys, _B, *[step(F.col("__e_" + v)).over(across).alias("__c_" + v) for v in values]
