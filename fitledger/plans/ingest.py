@@ -55,6 +55,10 @@ class Curated:
         cols = [c for c, _ in schema.COLUMNS[table]]
         return self.staged(table).where(F.col("quality") == ACCEPTED).select(*cols)
 
+    def tables(self) -> Tables:
+        """The accepted rows of every table, for running reports on curated data."""
+        return Tables.of(self.spark, {name: self.accepted(name) for name in schema.TABLE_ORDER})
+
     def quarantined(self, table: str) -> DataFrame:
         cols = [c for c, _ in schema.COLUMNS[table]]
         return (self.staged(table).where(F.col("quality") != ACCEPTED)

@@ -159,3 +159,11 @@ def test_run_reports_and_ingest_resume(spark, odd, scratch):
         raw = spark.read.parquet(f"{odd}/{r.table_name}.parquet")
         assert r.rows_read == raw.count()
         assert r.rows_accepted + r.rows_quarantined == raw.distinct().count()
+    # Curated tables hold no key, required-column or reference violation.
+    from fitledger.plans import ingest as ingest_plan
+    from fitledger.plans import quality
+
+    curated = ingest_plan.Curated(spark, ing).tables()
+    bad = quality.integrity_report(curated).where(
+        (F.col("n_violations") > 0) & (F.col("rule") != "unique")).collect()
+    assert bad == []
