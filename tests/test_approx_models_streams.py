@@ -91,6 +91,13 @@ def test_session_cancellation_model_quality(spark, odd):
     assert _auc(scores, labels, "session_id", "cancel_probability") >= 0.60
 
 
+def test_client_churn_model_quality(spark, odd):
+    scores = models.client_churn_model(Tables(spark, odd))
+    labelled = scores.select("churn_probability", F.col("churned").cast("double").alias("label"))
+    ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="churn_probability")
+    assert labelled.count() > 0 and ev.evaluate(labelled) >= 0.6
+
+
 def test_client_segments_cover_every_client(spark, odd):
     t = Tables(spark, odd)
     seg = models.client_segments(t, k=4)
