@@ -2,20 +2,23 @@
 
 On a cluster that is the shared folder named by `spark.checkpoint.dir`, never
 a machine-local temporary folder.  Each job writes under
-`<checkpoint dir>/fitledger/<job>/<input id>`.  For batch jobs the input id
-covers the input folder, the library version and each table file's size and
-modification time, so a rerun over unchanged input resumes the earlier run's
-output while changed input starts afresh.  Streams use the folder alone, so
-new files in it are picked up from the stream's checkpoint.
+`<checkpoint dir>/fitledger/<job>/<input id>`.  The input id covers the input
+folder and a fingerprint of this library's own code, so output written by
+other code is never resumed.  For batch jobs it also covers each table file's
+size and modification time, so a rerun over unchanged input resumes the
+earlier run's output while changed input starts afresh.  Streams leave the
+files out, so new files in the folder are picked up from the checkpoint.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from fitledger import __version__, schema
+from fitledger import schema
 from fitledger.sources.snapshots import file_stamp
 
 
@@ -26,11 +29,21 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """A hash of this library's Python sources: changes whenever its code does."""
+    package = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        digest.update(str(path.relative_to(package)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 def job_dir(spark: SparkSession, job: str, input_root: str, stream: bool = False) -> str:
     root = input_root.rstrip("/")
-    parts = [root]
+    parts = [root, code_fingerprint()]
     if not stream:
-        parts.append(__version__)
         parts += [f"{t}:{file_stamp(spark, f'{root}/{t}.parquet')}" for t in schema.TABLE_ORDER]
     digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/fitledger/{job}/{digest}"

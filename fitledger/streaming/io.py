@@ -65,3 +65,61 @@ class EpochTable:
             out.write.mode("errorifexists").parquet(f"{self.dir}/{attempt_name('epoch', epoch)}")
 
         return write
+
+
+class KeyedEpochTable:
+    """A keyed result table that grows by per-micro-batch deltas.
+
+    Each micro-batch writes only the rows of the keys it changed, stamped with
+    its epoch, as `<dir>/delta=<n>.<attempt>`.  The current table is, per key,
+    the row of the newest epoch.  Every `compact_every` epochs the current
+    table is written once as `<dir>/base=<n>.<attempt>` so readers need only
+    the newest base and the deltas after it.  Writes per micro-batch are thus
+    proportional to the keys that changed, not to the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, struct: T.StructType, key: str,
+                 compact_every: int = 20):
+        self.spark = spark
+        self.dir = path.rstrip("/")
+        self.struct = struct
+        self.key = key
+        self.compact_every = compact_every
+        self._stamped = T.StructType([*struct.fields, T.StructField("__epoch", T.LongType())])
+
+    def _parts(self, kind: str) -> list[tuple[int, str]]:
+        return sorted((int(e), p) for e, p in _complete_attempts(self.spark, self.dir, kind).items())
+
+    def _current(self, upto: int | None = None) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        bases = [(e, p) for e, p in self._parts("base") if upto is None or e <= upto]
+        start = bases[-1][0] if bases else -1
+        paths = [bases[-1][1]] if bases else []
+        paths += [p for e, p in self._parts("delta") if e > start and (upto is None or e <= upto)]
+        if not paths:
+            return self.spark.createDataFrame([], self._stamped)
+        rows = self.spark.read.schema(self._stamped).parquet(*paths)
+        rec = F.struct("__epoch", *self.struct.fieldNames())
+        newest = rows.groupBy(self.key).agg(F.max(rec).alias("__r"))
+        return newest.select(*[F.col("__r." + c).alias(c) for c in self._stamped.fieldNames()])
+
+    def read(self) -> DataFrame:
+        return self._current().select(*self.struct.fieldNames())
+
+    def writer(self, changed: Callable[[DataFrame, DataFrame, int], DataFrame]):
+        """A foreachBatch function; `changed(current, batch, epoch)` gives the changed keys' rows."""
+        from pyspark.sql import functions as F
+
+        def write(batch: DataFrame, epoch: int) -> None:
+            if any(e == epoch for e, _ in self._parts("delta")):
+                return
+            current = self._current(upto=epoch - 1).select(*self.struct.fieldNames())
+            rows = changed(current, batch, epoch).select(*self.struct.fieldNames())
+            rows = rows.withColumn("__epoch", F.lit(epoch).cast("long"))
+            rows.write.mode("errorifexists").parquet(f"{self.dir}/{attempt_name('delta', epoch)}")
+            if epoch % self.compact_every == self.compact_every - 1:
+                self._current(upto=epoch).write.mode("errorifexists").parquet(
+                    f"{self.dir}/{attempt_name('base', epoch)}")
+
+        return write

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from fitledger import schema
 from fitledger.functions import money
 from fitledger.plans.payments import COMPLETED_PAYMENTS_SQL, DISCOUNT_IMPACT_SQL, revenue_totals
-from fitledger.streaming.io import EpochTable
+from fitledger.streaming.io import EpochTable, KeyedEpochTable
 from fitledger.sources.tables import Tables
 
 
@@ -145,17 +145,16 @@ def _latest_of(df: DataFrame) -> DataFrame:
 def stream_latest_progress(spark: SparkSession, source: DataFrame, out: str) -> DataFrame:
     """Each client's latest measurement (latest time, then largest id), whatever the arrival order.
 
-    The stream keeps one state row per client; each micro-batch upserts the
-    changed clients into the state table.
+    The stream keeps one state row per client (the latest so far), and each
+    micro-batch appends the rows of the clients it changed to a keyed delta
+    table, so a batch writes only what changed.
     """
     rows = source.where(F.col("client_phone").isNotNull() & F.col("date_progress").isNotNull())
     latest = _latest_of(rows)
-    table = EpochTable(spark, f"{out}/latest_progress", LATEST)
-
-    def merge(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return batch if prev is None else _latest_of(prev.unionByName(batch.select(*LATEST.fieldNames())))
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(table.writer(merge)), out, "latest_progress")
+    table = KeyedEpochTable(spark, f"{out}/latest_progress", LATEST, "client_phone")
+    # Update mode emits, per changed client, the latest row over everything seen so far.
+    writer = table.writer(lambda _current, batch, _epoch: batch)
+    _run(latest.writeStream.outputMode("update").foreachBatch(writer), out, "latest_progress")
     return table.read()
 
 
@@ -179,37 +178,25 @@ def stream_full_class_alerts(spark: SparkSession, source: DataFrame, out: str,
     """One alert per slot when its distinct live bookings reach `capacity`.
 
     Live bookings are counted per slot in streaming state; each micro-batch
-    upserts the new counts and stamps `alerted_epoch` the first time a slot
-    reaches capacity, so an alert is never raised twice.
+    appends the changed slots' counts to a keyed delta table and stamps
+    `alerted_epoch` the first time a slot reaches capacity, so an alert is
+    never raised twice.
     """
     live = (source.dropDuplicates(["slot_id"])
             .where(F.col("schedule_id").isNotNull()
                    & (F.col("status").isNull() | (F.col("status") != "Cancelled"))))
     counts = live.groupBy("schedule_id").agg(F.count(F.lit(1)).alias("live_bookings"))
-    table = EpochTable(spark, f"{out}/full_class_alerts", ALERTS)
-
-    def merge_at(epoch_holder):
-        def merge(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-            epoch = F.lit(epoch_holder["epoch"]).cast("bigint")
-            upd = batch.select("schedule_id", "live_bookings")
-            if prev is None:
-                return upd.withColumn("alerted_epoch",
-                                      F.when(F.col("live_bookings") >= capacity, epoch))
-            kept = prev.join(upd.select("schedule_id"), "schedule_id", "left_anti")
-            changed = (upd.join(prev.select("schedule_id", "alerted_epoch"), "schedule_id", "left")
-                       .withColumn("alerted_epoch", F.coalesce(
-                           F.col("alerted_epoch"), F.when(F.col("live_bookings") >= capacity, epoch))))
-            return kept.unionByName(changed)
-        return merge
-
-    holder: dict[str, int] = {}
-    inner = table.writer(merge_at(holder))
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        holder["epoch"] = epoch
-        inner(batch, epoch)
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), out, "full_class_alerts")
+    table = KeyedEpochTable(spark, f"{out}/full_class_alerts", ALERTS, "schedule_id")
+
+    def changed(current: DataFrame, batch: DataFrame, epoch: int) -> DataFrame:
+        # Update mode emits each changed slot's running count; keep an earlier alert stamp.
+        known = current.select("schedule_id", "alerted_epoch")
+        return (batch.join(known, "schedule_id", "left")
+                .withColumn("alerted_epoch", F.coalesce(
+                    F.col("alerted_epoch"),
+                    F.when(F.col("live_bookings") >= capacity, F.lit(epoch).cast("bigint")))))
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(table.writer(changed)), out, "full_class_alerts")
     return (table.read().where(F.col("alerted_epoch").isNotNull())
             .select("schedule_id", "live_bookings"))
 
