@@ -73,14 +73,21 @@ def discount_out_of_window(t: Tables) -> DataFrame:
 
 
 def client_lifetime_value(t: Tables) -> DataFrame:
-    """Per paying phone: completed payments, packages, net total, first and last payment."""
+    """Per paying phone: completed payments, packages, net total, first and last payment.
+
+    Aggregated per (phone, package) first and then per phone, so counting
+    distinct packages needs no distinct-aggregate expansion.
+    """
     cp = completed_payments(t).where(F.col("client_phone").isNotNull())
-    return cp.groupBy("client_phone").agg(
-        F.count(F.lit(1)).alias("payments"),
-        F.countDistinct("package_id").alias("packages"),
-        F.sum("net_amount").cast(money.TOTAL).alias("net_total"),
-        F.min("date_payment").alias("first_payment"),
-        F.max("date_payment").alias("last_payment"),
+    per_pkg = cp.groupBy("client_phone", "package_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("net_amount").alias("__net"),
+        F.min("date_payment").alias("__lo"), F.max("date_payment").alias("__hi"))
+    return per_pkg.groupBy("client_phone").agg(
+        F.sum("__n").cast("bigint").alias("payments"),
+        F.count("package_id").alias("packages"),
+        F.sum("__net").cast(money.TOTAL).alias("net_total"),
+        F.min("__lo").alias("first_payment"),
+        F.max("__hi").alias("last_payment"),
     )
 
 
@@ -110,13 +117,16 @@ def top_clients_by_revenue(t: Tables, k: int = 10) -> DataFrame:
 
 
 def repeat_package_payments(t: Tables) -> DataFrame:
-    """Packages paid by two or more completed payments."""
+    """Packages paid by two or more completed payments (per package, then per payer)."""
     cp = completed_payments(t)
-    return (cp.groupBy("package_id").agg(
-        F.count(F.lit(1)).alias("completed_payments"),
-        F.countDistinct("client_phone").alias("payers"),
-        F.min("date_payment").alias("first_payment"),
-        F.max("date_payment").alias("last_payment"),
+    per_payer = cp.groupBy("package_id", "client_phone").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("date_payment").alias("__lo"),
+        F.max("date_payment").alias("__hi"))
+    return (per_payer.groupBy("package_id").agg(
+        F.sum("__n").cast("bigint").alias("completed_payments"),
+        F.count("client_phone").alias("payers"),
+        F.min("__lo").alias("first_payment"),
+        F.max("__hi").alias("last_payment"),
     ).where(F.col("completed_payments") >= 2))
 
 

@@ -64,17 +64,26 @@ def slot_utilization(t: Tables) -> DataFrame:
 
 
 def slot_headcount(t: Tables) -> DataFrame:
-    """Per booked schedule slot: bookings by status and distinct clients."""
+    """Per booked schedule slot: bookings by status and distinct clients.
+
+    Counts are first taken per (slot, client) and then summed per slot, so the
+    distinct-client count needs no distinct-aggregate expansion of the rows,
+    and a crowded class is combined map-side at both steps.
+    """
     # Copies are identical, so filtering before de-duplication is equivalent and shuffles less.
     b = t.schedule_client.where(F.col("schedule_id").isNotNull()).dropDuplicates(["slot_id"])
     st = F.col("status")
-    return b.groupBy("schedule_id").agg(
+    per_client = b.groupBy("schedule_id", "client_phone").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.count(F.when(st == "Confirmed", 1)).alias("confirmed"),
         F.count(F.when(st == "Pending", 1)).alias("pending"),
         F.count(F.when(st == "Cancelled", 1)).alias("cancelled"),
         F.count(F.when(st.isNull() | ~st.isin("Confirmed", "Pending", "Cancelled"), 1)).alias("other_status"),
-        F.countDistinct("client_phone").alias("clients"),
+    )
+    counts = ["bookings", "confirmed", "pending", "cancelled", "other_status"]
+    return per_client.groupBy("schedule_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in counts],
+        F.count("client_phone").alias("clients"),
     )
 
 
