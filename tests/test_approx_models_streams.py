@@ -91,6 +91,13 @@ def test_session_cancellation_model_quality(spark, odd):
     assert _auc(scores, labels, "session_id", "cancel_probability") >= 0.60
 
 
+def test_scores_repeat_with_the_same_seed(spark, odd):
+    t = Tables(spark, odd)
+    a = {r.session_id: r.cancel_probability for r in models.session_cancellation_model(t, seed=7).collect()}
+    b = {r.session_id: r.cancel_probability for r in models.session_cancellation_model(t, seed=7).collect()}
+    assert a == b
+
+
 def test_client_churn_model_quality(spark, odd):
     scores = models.client_churn_model(Tables(spark, odd))
     labelled = scores.select("churn_probability", F.col("churned").cast("double").alias("label"))
@@ -105,17 +112,16 @@ def test_client_segments_cover_every_client(spark, odd):
     assert seg.count() == phones and seg.select("segment").distinct().count() <= 4
 
 
-def _chunked(spark, root, table, folder, parts=4):
-    """Write a table as several files in table order so a stream sees several micro-batches."""
+def _chunked(spark, root, table, folder, parts, first, last):
+    """Write chunks first..last of a table, split in `parts` in table order, as separate files."""
     df = spark.read.parquet(f"{root}/{table}.parquet").withColumn("__i", F.monotonically_increasing_id())
     n = df.count()
-    for i in range(parts):
+    now = time.time()
+    for i in range(first, last + 1):
         lo, hi = i * n // parts, (i + 1) * n // parts
         (df.orderBy("__i").limit(hi).orderBy(F.col("__i").desc()).limit(hi - lo).drop("__i")
          .coalesce(1).write.parquet(f"{folder}/{i:03d}"))
-    # The file source takes files oldest first; give the chunks distinct, increasing times.
-    now = time.time()
-    for i in range(parts):
+        # The file source takes files oldest first; give the chunks distinct, increasing times.
         for f in glob.glob(f"{folder}/{i:03d}/*.parquet"):
             os.utime(f, (now - 100 * (parts - i), now - 100 * (parts - i)))
     return folder
@@ -126,26 +132,31 @@ def _chunked(spark, root, table, folder, parts=4):
     ("stream_session_status_counts", "training_session"), ("stream_latest_progress", "progress"),
     ("stream_dedup_payments", "payment"), ("stream_full_class_alerts", "schedule_client"),
 ])
-def test_stream_over_several_batches_equals_batch_answer(spark, odd, data_dir, scratch, name, table):
+def test_stream_stops_resumes_and_equals_batch_answer(spark, odd, data_dir, scratch, name, table):
     if name == "stream_daily_revenue":
         # Equal to the batch answer only when no row is too late; the odd copy is
         # shuffled, while the regular tables arrive at most 44 days late.
         odd = f"{data_dir}/sf0.01"
-    folder = _chunked(spark, odd, table, f"{scratch}/chunks-{name}")
-    src = (spark.readStream.schema(schema.struct_type(table)).option("maxFilesPerTrigger", 1)
-           .option("recursiveFileLookup", "true").parquet(folder))
+    folder = f"{scratch}/chunks-{name}"
     out = f"{scratch}/stream-{name}"
     fn = getattr(streams, name)
     t = Tables(spark, odd)
     arg = t if name in ("stream_discount_impact", "stream_daily_revenue") else spark
-    first = fn(arg, src, out)
+
+    def source():
+        return (spark.readStream.schema(schema.struct_type(table)).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", "true").parquet(folder))
+
+    # First half of the table arrives, the job runs and stops ...
+    _chunked(spark, odd, table, folder, 4, 0, 1)
+    fn(arg, source(), out)
+    # ... the rest arrives later; the restarted job resumes from its checkpoint.
+    _chunked(spark, odd, table, folder, 4, 2, 3)
     con = oracle.duck(odd)
     sql = getattr(streams, name.upper() + "_SQL")
-    oracle.assert_same(first, con, sql)
-    # A second run over the same checkpoint finds nothing new and changes nothing.
-    src2 = (spark.readStream.schema(schema.struct_type(table)).option("recursiveFileLookup", "true")
-            .parquet(folder))
-    oracle.assert_same(fn(arg, src2, out), con, sql)
+    oracle.assert_same(fn(arg, source(), out), con, sql)
+    # A further run finds nothing new and changes nothing.
+    oracle.assert_same(fn(arg, source(), out), con, sql)
 
 
 def test_stream_table_reads_one_table_file(spark, odd):
