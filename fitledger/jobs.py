@@ -86,6 +86,7 @@ progress_monthly = _job(clients.progress_monthly)
 review_summary_by_trainer = _job(clients.review_summary_by_trainer)
 news_activity = _job(clients.news_activity)
 trainer_rating_trend = _job(clients.trainer_rating_trend)
+trainer_retention = _job(clients.trainer_retention)
 
 # Learned scores.
 payment_failure_model = _job(models.payment_failure_model)

@@ -150,6 +150,39 @@ def trainer_rating_trend(t: Tables) -> DataFrame:
     )
 
 
+def trainer_retention(t: Tables, days: int = 30) -> DataFrame:
+    """Per trainer: completed sessions after which the client books again within `days` days.
+
+    A completed session is one with status exactly 'Completed' whose booking is
+    known; the client is the booking's phone and the day and trainer are those
+    of the session's own schedule slot.  The client comes back when one of their
+    live bookings (status not exactly 'Cancelled') is for a slot on a later day
+    no more than `days` days after.  The next booking day is found per client
+    over distinct (client, day) rows, so even the busiest client's window holds
+    one row per calendar day.
+    """
+    s = (t.training_session.where(F.col("status") == "Completed")
+         .select("session_id", "slot_id", "schedule_id"))
+    b = bookings(t).where(F.col("client_phone").isNotNull())
+    st = t.schedule_trainer.select("schedule_id", "day", "trainer_id")
+    done = (s.join(b.select("slot_id", "client_phone"), "slot_id").join(st, "schedule_id")
+            .select("session_id", "client_phone", "day", "trainer_id"))
+    live = (b.where(F.col("status").isNull() | (F.col("status") != "Cancelled"))
+            .join(st.select("schedule_id", "day"), "schedule_id")
+            .select("client_phone", "day", F.lit(True).alias("__booked")))
+    marks = (live.unionByName(done.select("client_phone", "day", F.lit(False).alias("__booked")))
+             .groupBy("client_phone", "day").agg(F.max("__booked").alias("__booked")))
+    later = Window.partitionBy("client_phone").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    nxt = marks.withColumn("__next", F.min(F.when(F.col("__booked"), F.col("day"))).over(later))
+    back = F.datediff(F.col("__next"), F.col("day")) <= days
+    j = done.join(nxt.select("client_phone", "day", "__next"), ["client_phone", "day"])
+    agg = j.groupBy("trainer_id").agg(
+        F.count(F.lit(1)).alias("completed_sessions"),
+        F.count(F.when(back, 1)).alias("returned_sessions"))
+    return agg.withColumn("retention_pct",
+                          money.percent(F.col("returned_sessions"), F.col("completed_sessions")))
+
+
 def news_activity(t: Tables) -> DataFrame:
     """Posts, characters and reposts per trainer, month and channel."""
     n = t.news.select("trainer_id", "title", "date_news", "source", "text_news")
@@ -239,6 +272,24 @@ JOIN (SELECT DISTINCT phone, trainer_id FROM client) c ON c.phone = r.client_pho
 GROUP BY 1, 2
 """
 
+TRAINER_RETENTION_SQL = """
+WITH b AS (SELECT DISTINCT slot_id, schedule_id, client_phone, status FROM schedule_client
+           WHERE client_phone IS NOT NULL),
+done AS (SELECT s.session_id, b.client_phone, st.day, st.trainer_id
+         FROM training_session s JOIN b ON b.slot_id = s.slot_id
+         JOIN schedule_trainer st ON st.schedule_id = s.schedule_id
+         WHERE s.status = 'Completed'),
+live AS (SELECT DISTINCT b.client_phone, st.day FROM b JOIN schedule_trainer st ON st.schedule_id = b.schedule_id
+         WHERE b.status IS NULL OR b.status <> 'Cancelled'),
+r AS (SELECT d.trainer_id, EXISTS (SELECT 1 FROM live l WHERE l.client_phone = d.client_phone
+                                   AND l.day > d.day AND l.day <= d.day + 30) AS back
+      FROM done d)
+SELECT trainer_id, count(*) AS completed_sessions, count(*) FILTER (WHERE back) AS returned_sessions,
+       ((2 * count(*) FILTER (WHERE back) * 10000 + count(*)) // (2 * count(*)) * 0.01)::DECIMAL(9,2)
+         AS retention_pct
+FROM r GROUP BY trainer_id
+"""
+
 NEWS_ACTIVITY_SQL = """
 WITH rep AS (SELECT trainer_id, title, date_news FROM news
              WHERE trainer_id IS NOT NULL AND title IS NOT NULL AND date_news IS NOT NULL

@@ -26,7 +26,7 @@ REPORTS = [
     "slot_headcount", "overlapping_trainer_slots", "session_slot_mismatch",
     "cancellation_rate_by_client", "approx_top_booked_clients", "approx_duration_quantiles",
     "client_inactivity", "session_streaks", "progress_trend", "weight_trend", "progress_monthly",
-    "review_summary_by_trainer", "trainer_rating_trend", "news_activity", "check_primary_key",
+    "review_summary_by_trainer", "trainer_rating_trend", "trainer_retention", "news_activity", "check_primary_key",
     "check_unique", "check_not_null", "check_foreign_key", "integrity_report", "delete_blockers",
 ]
 GLOBAL_WINDOW_OK = {"location_distribution", "daily_revenue_running_total"}
