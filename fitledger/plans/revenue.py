@@ -157,8 +157,10 @@ def approx_unique_payers_by_country(t: Tables, lg_k: int = 14) -> DataFrame:
     standard error is under 1%; up to thousands of phones the sketch keeps
     exact coupons, so small counts come out exact.
     """
+    # Distinct phones first: repeated payments of a busy phone collapse map-side
+    # before the join, so no join partition holds one phone's many payments.
     pay = (t.payment.where((F.col("status") == "Completed") & F.col("client_phone").isNotNull())
-           .select("client_phone"))
+           .select("client_phone").distinct())
     joined = pay.join(payer_countries(t), F.col("client_phone") == F.col("phone"))
     return (joined.groupBy("country_name")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client_phone", lg_k)).alias("approx_payers")))
