@@ -79,3 +79,19 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     read = scan.split("ReadSchema: ")[1]
     assert read.startswith("struct<payment_id:bigint,client_phone:string,package_id:bigint")
     assert "method" not in read and "date_payment" not in read
+
+
+def test_payments_shuffle_once_for_dedup_and_package_join(spark, data_dir):
+    # With broadcasts off, as for tables too large to broadcast, payments are
+    # hash-partitioned on package_id once; de-duplication and the join reuse it.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(jobs.payment_amounts(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    on_package = [line for line in exchanges if "hashpartitioning(package_id" in line]
+    assert "SortMergeJoin" in plan
+    assert not any("payment_id" in line.split("hashpartitioning(")[1].split(")")[0] for line in exchanges)
+    assert len(on_package) == 2  # payments once, packages once
