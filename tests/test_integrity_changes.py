@@ -11,7 +11,7 @@ from frames import frame, golden, ts
 from fitledger import schema
 from fitledger.plans import changes, quality
 from fitledger.sources.snapshots import SegmentedTable
-from fitledger.sources.tables import SchemaError, conform
+from fitledger.sources.tables import SchemaError, Tables, conform
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +134,22 @@ def test_insert_rows_fills_defaults_and_numbers_rows(spark, t, scratch):
     added = {r.slot_id: (r.schedule_id, r.client_phone, r.status)
              for r in target.read().where(F.col("slot_id") > 7).collect()}
     assert added == {8: (1, "E", "Pending"), 9: (2, "C", "Pending")}
+
+
+def test_delete_jobs_publish_new_snapshots(spark, data_dir, scratch):
+    from fitledger import jobs
+    from fitledger.sources.snapshots import SnapshotStore
+
+    root = f"{data_dir}/sf0.001"
+    out = f"{scratch}/deletes"
+    deleted = {r.slot_id for r in jobs.delete_cascade(spark, root, out).collect()}
+    store = SnapshotStore(spark, out)
+    raw = spark.read.parquet(f"{root}/schedule_client.parquet")
+    kept = store.read("schedule_client")
+    assert kept.count() + raw.where(F.col("slot_id").isin(list(deleted) or [-1])).count() == raw.count()
+    assert kept.where(F.col("slot_id").isin(list(deleted) or [-1])).count() == 0
+    changed = jobs.delete_set_null(spark, root, out).collect()
+    gone = {r.previous_trainer_id for r in changed}
+    assert store.read("client").where(F.col("trainer_id").isin(list(gone) or [-1])).count() == 0
+    removable = {r.trainer_id for r in quality.removable_trainers(Tables(spark, root)).collect()}
+    assert store.read("trainer").count() == spark.read.parquet(f"{root}/trainer.parquet").count() - len(removable)
