@@ -153,3 +153,30 @@ def test_delete_jobs_publish_new_snapshots(spark, data_dir, scratch):
     assert store.read("client").where(F.col("trainer_id").isin(list(gone) or [-1])).count() == 0
     removable = {r.trainer_id for r in quality.removable_trainers(Tables(spark, root)).collect()}
     assert store.read("trainer").count() == spark.read.parquet(f"{root}/trainer.parquet").count() - len(removable)
+
+
+def test_ingest_reasons_first_failure_wins_and_parents_first(spark, scratch):
+    from fitledger.plans import ingest
+
+    t = golden(spark)
+    # Made-up faults: client A delivered twice with different ages (a key clash), a
+    # client row without a key, a client without the required age, a payment copy.
+    client = t.client.unionByName(frame(spark, "client", [
+        {"phone": "A", "trainer_id": 1, "country_name": "Norway", "age": 41},
+        {"phone": None, "age": 20}, {"phone": "F", "country_name": "Norway"}]))
+    payment = t.payment.unionByName(t.payment.where(F.col("payment_id") == 4))
+    folder = f"{scratch}/ingest-src"
+    for name in schema.TABLE_ORDER:
+        frames = {"client": client, "payment": payment}
+        (frames.get(name, t[name])).write.parquet(f"{folder}/{name}.parquet")
+    out = f"{scratch}/ingest-out"
+    stats = {r.table_name: tuple(r)[1:] for r in ingest.ingest(spark, folder, out).collect()}
+    cur = ingest.Curated(spark, out)
+    reasons = {(r.phone, r.reason) for r in cur.quarantined("client").collect()}
+    assert reasons == {("A", "duplicate_key"), (None, "null_key"), ("F", "null_required")}
+    assert stats["client"] == (8, 4, 4)
+    # A's payments, packages and bookings now point at no accepted client.
+    orphan_pay = {r.payment_id for r in cur.quarantined("payment").collect()}
+    assert orphan_pay == {1, 2, 3}
+    assert stats["payment"] == (11, 7, 3)
+    assert {r.package_id for r in cur.quarantined("prepaid_package").collect()} == {1}
