@@ -31,6 +31,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="fitledger")
     sub = parser.add_subparsers(dest="cmd", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -30,14 +30,17 @@ def discount_pct(value: Column) -> Column:
 
 
 def gross_amount(price: Column) -> Column:
+    """The package price rounded to cents."""
     return F.round(price, 2).cast(AMOUNT)
 
 
 def discount_amount(price: Column, pct: Column) -> Column:
+    """price * pct / 100, rounded once to cents."""
     return F.round(price * pct / _hundred(), 2).cast(AMOUNT)
 
 
 def net_amount(price: Column, pct: Column) -> Column:
+    """price * (100 - pct) / 100, rounded once to cents (never gross minus discount)."""
     return F.round(price * (_hundred() - pct) / _hundred(), 2).cast(AMOUNT)
 
 

@@ -177,34 +177,40 @@ def _stream_out(spark: SparkSession, name: str, root: str, out: str | None) -> s
 
 
 def stream_discount_impact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Running gross, discounts, net and discount share of the payment stream."""
     src = stream_io.stream_table(spark, root, "payment")
     return stream_jobs.stream_discount_impact(Tables(spark, root), src,
                                           _stream_out(spark, "stream_discount_impact", root, out))
 
 
 def stream_daily_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Net revenue per payment day from the payment stream, accepting rows up to 45 days late."""
     src = stream_io.stream_table(spark, root, "payment")
     return stream_jobs.stream_daily_revenue(Tables(spark, root), src,
                                         _stream_out(spark, "stream_daily_revenue", root, out))
 
 
 def stream_session_status_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Running sessions per type and status; each session counted once."""
     src = stream_io.stream_table(spark, root, "training_session")
     return stream_jobs.stream_session_status_counts(
         spark, src, _stream_out(spark, "stream_session_status_counts", root, out))
 
 
 def stream_latest_progress(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each client's latest measurement, whatever order measurements arrive in."""
     src = stream_io.stream_table(spark, root, "progress")
     return stream_jobs.stream_latest_progress(spark, src, _stream_out(spark, "stream_latest_progress", root, out))
 
 
 def stream_dedup_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each payment passed on once from a stream that redelivers copies."""
     src = stream_io.stream_table(spark, root, "payment")
     return stream_jobs.stream_dedup_payments(spark, src, _stream_out(spark, "stream_dedup_payments", root, out))
 
 
 def stream_full_class_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One alert per slot when its live bookings reach ten."""
     src = stream_io.stream_table(spark, root, "schedule_client")
     return stream_jobs.stream_full_class_alerts(spark, src,
                                             _stream_out(spark, "stream_full_class_alerts", root, out))

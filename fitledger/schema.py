@@ -124,6 +124,8 @@ NOT_NULLS: list[tuple[str, str]] = [
 
 @dataclass(frozen=True)
 class ForeignKey:
+    """A declared reference from child.column to parent.parent_key and its delete rule."""
+
     child: str
     column: str
     parent: str
@@ -167,4 +169,5 @@ def struct_type(table: str) -> T.StructType:
 
 
 def column_type(table: str, column: str) -> T.DataType:
+    """The declared Spark type of one column."""
     return _type(dict(COLUMNS[table])[column])

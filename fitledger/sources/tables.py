@@ -82,6 +82,7 @@ class Tables(Mapping[str, DataFrame]):
 
     @classmethod
     def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Tables:
+        """Tables over given frames, each conformed to its declared schema."""
         return cls(spark, None, {k: conform(v, k) if k in schema.COLUMNS else v
                                  for k, v in frames.items()})
 

@@ -23,6 +23,7 @@ from fitledger.sources.snapshots import file_stamp
 
 
 def shared_dir(spark: SparkSession) -> str:
+    """The session's spark.checkpoint.dir, the folder every executor can reach."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; pass an output folder explicitly")
@@ -41,6 +42,7 @@ def code_fingerprint() -> str:
 
 
 def job_dir(spark: SparkSession, job: str, input_root: str, stream: bool = False) -> str:
+    """Default output folder of `job` over `input_root` (see the module docstring)."""
     root = input_root.rstrip("/")
     parts = [root, code_fingerprint()]
     if not stream:
