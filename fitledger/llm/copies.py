@@ -1,10 +1,10 @@
 """Exact duplicates, found by a stream that keeps every text's digest.
 
-Digests arrive as a stream and are grouped in keyed state that never expires.  The state lives in
-RocksDB on the executors' disks and is saved in the query's checkpoint.  For each digest it holds
-the number of copies, the identifier of the copy to keep and that copy's place in the stored
-arrivals.  Where a digest is hit again, the full texts behind it are compared before they count as
-copies.  Texts are equal if they are identical without white space.
+Digests arrive as a stream and are merged into keyed state that never expires: a table in shared
+storage, to which each batch adds what it brings for a digest.  That is the number of copies, the
+identifier of the copy to keep and that copy's place in the stored arrivals.  Where a digest is hit
+again, the full texts behind it are compared before they count as copies.  Texts are equal if they
+are identical without white space.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from fitledger.llm.lines import WHITE_SPACE
 from fitledger.llm.store import hot_join, new_folder
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def without_white_space(text: Column) -> Column:
     out = F.coalesce(text, F.lit(""))
@@ -41,30 +39,29 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, fi
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "copies")
-    arrivals, found = f"{folder}/arrivals", f"{folder}/found"
+    arrivals, held = f"{folder}/arrivals", f"{folder}/state"
     plain = without_white_space(F.col(text))
     (docs.select(F.col(doc_id).alias("doc_id"), F.char_length(F.coalesce(F.col(text), F.lit(""))).cast("long").alias("n_chars"),
                  digest(plain).alias("digest"))
      .withColumn("place", F.monotonically_increasing_id()).write.parquet(arrivals))
     stored = spark.read.parquet(arrivals)
 
-    session = spark.newSession()  # keeps the state store's setting out of the caller's session
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    source = session.readStream.schema(stored.schema)
-    if files_per_batch:
-        source = source.option("maxFilesPerTrigger", files_per_batch)
-    best = F.struct("n_chars", F.col("doc_id").isNotNull(), -F.col("doc_id"), -F.col("place"))
-    groups = source.parquet(arrivals).groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"), F.max(best).alias("best"))
+    def merged(rows: DataFrame) -> DataFrame:
+        best = F.struct("n_chars", F.col("doc_id").isNotNull(), -F.col("doc_id"), -F.col("place"))
+        return rows.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"), F.max(best).alias("best"))
 
-    def save(batch: DataFrame, _: int) -> None:
-        # Sizes and choices only grow, so a batch written twice after a failure changes nothing.
-        batch.write.mode("append").parquet(found)
+    def keep(batch: DataFrame, _: int) -> None:
+        merged(batch).write.mode("append").parquet(held)
 
-    query = (groups.writeStream.outputMode("update").foreachBatch(save)
+    merged(stored.limit(0)).write.parquet(held)
+    source = spark.readStream.schema(stored.schema)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    query = (source.parquet(arrivals).writeStream.foreachBatch(keep)
              .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start())
     query.awaitTermination()
-    state = (spark.read.schema(groups.schema).parquet(found).groupBy("digest")
-             .agg(F.max("group_size").alias("group_size"), F.max("best").alias("best")))
+    state = (spark.read.schema(merged(stored).schema).parquet(held).groupBy("digest")
+             .agg(F.sum("group_size").alias("group_size"), F.max("best").alias("best")))
     hits = state.where(F.col("group_size") > 1).select("digest")
 
     # The smallest and the largest text of a digest are equal exactly if all its texts are.

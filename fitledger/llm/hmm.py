@@ -184,6 +184,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, class long, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
 
 
+def _head_count(vocabulary: DataFrame) -> int:
+    """The count from which on there are at most `HEAD_WORDS` words, to the nearest eighth of a power of 2."""
+    step = F.floor(F.log2("n") * 8)
+    least, words = None, 0
+    for _, n, count in sorted(vocabulary.groupBy(step).agg(F.count("n"), F.min("n")).collect(), reverse=True):
+        words += n
+        if words > HEAD_WORDS:
+            break
+        least = count
+    return least or 1 << 62
+
+
 def score_texts(docs: DataFrame, train_on: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of `docs`: doc_id, trained, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -210,7 +222,7 @@ def score_texts(docs: DataFrame, train_on: Column, doc_id: str = "doc_id", text:
         totals[c], kinds[c] = n, v
     model = train(sequences, totals)
 
-    head = vocabulary.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
+    head = vocabulary.where(F.col("n") >= _head_count(vocabulary)).select("word", "n").toArrow()
     order = np.argsort(head["word"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(
         (head["word"].to_numpy()[order], np.log10(head["n"].to_numpy()[order] + 1.0), np.log10(totals + kinds + 1), model))
