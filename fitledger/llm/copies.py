@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitledger.llm.lines import WHITE_SPACE
-from fitledger.llm.store import hot_join, new_folder
+from fitledger.llm.store import hot_join, new_folder, stored
 
 
 def without_white_space(text: Column) -> Column:
@@ -44,7 +44,7 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, fi
     (docs.select(F.col(doc_id).alias("doc_id"), F.char_length(F.coalesce(F.col(text), F.lit(""))).cast("long").alias("n_chars"),
                  digest(plain).alias("digest"))
      .withColumn("place", F.monotonically_increasing_id()).write.parquet(arrivals))
-    stored = spark.read.parquet(arrivals)
+    arrived = spark.read.parquet(arrivals)
 
     def merged(rows: DataFrame) -> DataFrame:
         best = F.struct("n_chars", F.col("doc_id").isNotNull(), -F.col("doc_id"), -F.col("place"))
@@ -53,30 +53,34 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, fi
     def keep(batch: DataFrame, _: int) -> None:
         merged(batch).write.mode("append").parquet(held)
 
-    merged(stored.limit(0)).write.parquet(held)
-    source = spark.readStream.schema(stored.schema)
+    merged(arrived.limit(0)).write.parquet(held)
+    source = spark.readStream.schema(arrived.schema)
     if files_per_batch:
         source = source.option("maxFilesPerTrigger", files_per_batch)
     query = (source.parquet(arrivals).writeStream.foreachBatch(keep)
              .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start())
     query.awaitTermination()
-    state = (spark.read.schema(merged(stored).schema).parquet(held).groupBy("digest")
+    state = (spark.read.schema(merged(arrived).schema).parquet(held).groupBy("digest")
              .agg(F.sum("group_size").alias("group_size"), F.max("best").alias("best")))
     hits = state.where(F.col("group_size") > 1).select("digest")
 
     # The smallest and the largest text of a digest are equal exactly if all its texts are.
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), plain.alias("plain"), digest(plain).alias("digest"))
-    unequal = (hot_join(texts.select("plain", "digest"), hits, ["digest"], "plain", "left_semi")
-               .groupBy("digest").agg(F.min("plain").alias("least"), F.max("plain").alias("most"))
-               .where(F.col("least") != F.col("most")).select("digest"))
-    return _resolved(hot_join(stored, state, ["digest"], "place"), texts, unequal)
+    unequal = stored(hot_join(texts.select("plain", "digest"), hits, ["digest"], "plain", "left_semi")
+                     .groupBy("digest").agg(F.min("plain").alias("least"), F.max("plain").alias("most"))
+                     .where(F.col("least") != F.col("most")).select("digest"), "unequal-texts")
+    marked = hot_join(arrived, state, ["digest"], "place")
+    return _known_copies(marked) if unequal.isEmpty() else _resolved(marked, texts, unequal)
+
+
+def _known_copies(marked: DataFrame) -> DataFrame:
+    return marked.select("doc_id", "n_chars", "digest", (-F.col("best.col3")).alias("keep_id"), "group_size",
+                         (F.col("place") == -F.col("best.col4")).alias("kept"))
 
 
 def _resolved(marked: DataFrame, texts: DataFrame, unequal: DataFrame) -> DataFrame:
     """The result; groups whose texts differ behind one digest are formed anew by the whole text."""
-    sure = (marked.join(unequal, "digest", "left_anti")
-            .select("doc_id", "n_chars", "digest", (-F.col("best.col3")).alias("keep_id"), "group_size",
-                    (F.col("place") == -F.col("best.col4")).alias("kept")))
+    sure = _known_copies(marked.join(unequal, "digest", "left_anti"))
     rows = texts.join(unequal, "digest", "left_semi").select(
         "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), "digest", "plain",
         F.monotonically_increasing_id().alias("place"))
