@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 AMOUNT = T.DecimalType(18, 2)
 TOTAL = T.DecimalType(38, 2)
 PERCENT = T.DecimalType(9, 2)
+_EXACT = T.DecimalType(38, 2)
 
 
 def _hundred() -> Column:
@@ -45,19 +46,26 @@ def net_amount(price: Column, pct: Column) -> Column:
 
 
 def rounded_ratio(num: Column, den: Column, out: T.DecimalType = TOTAL, scale: int = 2) -> Column:
-    """round(num / den, scale) in decimal arithmetic; NULL when den is 0 or NULL."""
-    return F.round(F.try_divide(num, den), scale).cast(out)
+    """num / den rounded once, half away from zero; NULL when den is 0 or NULL.  `den` is not negative.
+
+    A decimal quotient is cut after some digits, so rounding it would round twice.  Here the last
+    digit follows from the exact remainder.
+    """
+    twice = F.nullif(den.cast(_EXACT) * 2, F.lit(0)).cast(_EXACT)
+    shifted = (F.abs(num.cast(_EXACT)) * (2 * 10 ** scale) + den.cast(_EXACT)).cast(_EXACT)
+    steps = ((shifted - shifted % twice) / twice).cast("decimal(38,0)")
+    return (F.when(num < 0, -steps).otherwise(steps) * F.lit(Decimal(1).scaleb(-scale))).cast(out)
 
 
 def percent(part: Column, whole: Column, out: T.DecimalType = PERCENT) -> Column:
     """round(part * 100 / whole, 2), half away from zero; NULL when whole is 0."""
-    return F.round(F.try_divide(part.cast("decimal(20,0)") * _hundred(), whole), 2).cast(out)
+    return rounded_ratio(part * _hundred(), whole, out)
 
 
 def exact_mean(col: Column, out: T.DecimalType, scale: int = 2) -> Column:
     """Mean of the non-NULL values rounded once to `scale` places.
 
     `avg` on decimals keeps only four extra digits before the final rounding,
-    which can round twice; sum / count keeps the quotient exact enough.
+    which can round twice.
     """
-    return F.round(F.try_divide(F.sum(col), F.count(col)), scale).cast(out)
+    return rounded_ratio(F.sum(col), F.count(col), out, scale)

@@ -61,10 +61,14 @@ def take_smallest(df: DataFrame, order: Sequence[Column | str], n: int,
 
 
 def coprime_step(seed: int, size: int) -> int:
-    """A multiplier coprime with `size`, derived from the seed (for affine permutations)."""
+    """A multiplier coprime with `size`, derived from the seed (for affine permutations).
+
+    It is the golden section of `size`, shifted by the seed, so that any few multiples of it are
+    spread over the whole range.
+    """
     if size <= 1:
         return 1
-    a = (seed * 2654435761 + 40503) % size or 1
+    a = (size * 6_180_339_887 // 10**10 + seed * 2654435761 % max(size // 1000, 1)) % size or 1
     while math.gcd(a, size) != 1:
         a = a % size + 1
     return a

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from fitledger.operators.dense import dense_index, permuted_indices
 
-_BUCKETS = 1_000_000
+
+def whole(a: Column, b: Column | int) -> Column:
+    """a / b in integers, which stays exact where doubles do not."""
+    return F.call_function("div", a, b if isinstance(b, Column) else F.lit(b))
 
 
 def _ranked(df: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -46,19 +49,19 @@ def sample_matched_pairs(left: DataFrame, right: DataFrame, key: str, n: int, se
     # Block offsets are a running sum over keys, computed from per-partition sums
     # like dense_index rather than in one global window.
     blocks = _prefix_sum(blocks, "__i", "__size", "__off")
-    total = blocks.agg(F.coalesce(F.sum("__size"), F.lit(0))).first()[0]
+    total, keys = blocks.agg(F.coalesce(F.sum("__size"), F.lit(0)), F.count(F.lit(1))).first()
     if not total:
         return _empty(left, right, key)
-    width = max(1, -(-total // _BUCKETS))
+    width = max(1, -(-total // keys))
     picks = permuted_indices(left.sparkSession, total, n, seed).withColumn(
-        "__b", F.floor(F.col("p") / F.lit(width)))
+        "__b", whole(F.col("p"), width))
     spans = blocks.withColumn("__b", F.explode(F.sequence(
-        F.floor(F.col("__off") / F.lit(width)),
-        F.floor((F.col("__off") + F.col("__size") - 1) / F.lit(width)))))
+        whole(F.col("__off"), width),
+        whole(F.col("__off") + F.col("__size") - 1, width))))
     located = (picks.join(spans, "__b")
                .where((F.col("p") >= F.col("__off")) & (F.col("p") < F.col("__off") + F.col("__size"))))
     q = F.col("p") - F.col("__off")
-    located = located.select(key, "k", F.floor(q / F.col("__nr")).alias("__li"),
+    located = located.select(key, "k", whole(q, F.col("__nr")).alias("__li"),
                              F.pmod(q, F.col("__nr")).alias("__ri"))
     lr = _ranked(left, key, left_order, "__li")
     rr = _ranked(right, key, right_order, "__ri")

@@ -12,23 +12,23 @@ Samples "without replacement" take the rows with the smallest seeded hash
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitledger import schema
 from fitledger.functions.draws import draw, order_hash, pick
 from fitledger.operators.dense import dense_index, permuted_indices, take_smallest
-from fitledger.operators.pairs import sample_matched_pairs
+from fitledger.operators.pairs import sample_matched_pairs, whole
 from fitledger.sources.tables import Tables, conform
 
 # Seed value lists: client names, genders and goals, slot locations, booking and session
 # statuses, session types, post titles and channels, payment methods and statuses.
-FIRST_NAMES = ["Anna", "Mark", "Eva", "Fred", "Ingrid", "Oliver"]
-LAST_NAMES = ["Hansen", "Lund", "Berg", "Kroll", "Schmidt", "Kovalski"]
+FIRST_NAMES = ("Amina", "Bo", "Chiara", "Dmitri", "Esther", "Farid", "Grace", "Hiro")
+LAST_NAMES = ("Abbott", "Banerjee", "Costa", "Dubois", "Eriksen", "Fujita", "Garcia", "Horvat")
 GENDERS = ["M", "F"]
-GOALS = ["Lose weight", "Build muscle", "Maintain fitness"]
+GOALS = ("Run a marathon", "Better posture", "Recover from an injury", "More energy")
 LOCATIONS = ["Gym A", "Gym B", "Outdoor Park", "Home Visit"]
 BOOKING_STATUSES = ["Pending", "Confirmed", "Cancelled"]
 SESSION_TYPES = ["Strength", "Cardio", "Yoga", "Pilates"]
@@ -77,7 +77,8 @@ def _hours(c: F.Column) -> F.Column:
     return F.make_dt_interval(F.lit(0), c.cast("int"))
 
 
-def gen_clients(t: Tables, n: int = 100, seed: int = 42) -> DataFrame:
+def gen_clients(t: Tables, n: int = 100, seed: int = 42, first_names: Sequence[str] = FIRST_NAMES,
+                last_names: Sequence[str] = LAST_NAMES, goals: Sequence[str] = GOALS) -> DataFrame:
     """n clients with new '+47' + 8-digit phones, drawn trainers and countries.
 
     Phone digits are a bijection of the row number (multiplication by a prime
@@ -88,6 +89,8 @@ def gen_clients(t: Tables, n: int = 100, seed: int = 42) -> DataFrame:
     spark = t.spark
     taken = t.client.select("phone").where(F.col("phone").rlike(r"^\+47[0-9]{8}$")).distinct()
     spare = taken.count()
+    if n + spare > 90_000_000:
+        raise ValueError(f"{n} new clients need more phones than are left of 90,000,000")
     digits = (F.lit(10_000_000) + F.pmod(F.col("id") * F.lit(48271) + F.lit(seed), F.lit(90_000_000)))
     cand = spark.range(0, n + spare).select("id", F.concat(F.lit("+47"), digits.cast("string")).alias("phone"))
     fresh = cand.join(taken, "phone", "left_anti")
@@ -100,12 +103,12 @@ def gen_clients(t: Tables, n: int = 100, seed: int = 42) -> DataFrame:
     p = F.col("phone")
     out = rows.select(
         "phone", "trainer_id", "country_name",
-        pick(FIRST_NAMES, draw(seed, "client.first", p, 0, len(FIRST_NAMES) - 1)).alias("first_name_client"),
-        pick(LAST_NAMES, draw(seed, "client.last", p, 0, len(LAST_NAMES) - 1)).alias("last_name_client"),
+        pick(first_names, draw(seed, "client.first", p, 0, len(first_names) - 1)).alias("first_name_client"),
+        pick(last_names, draw(seed, "client.last", p, 0, len(last_names) - 1)).alias("last_name_client"),
         draw(seed, "client.age", p, 18, 67).cast("smallint").alias("age"),
         pick(GENDERS, draw(seed, "client.gender", p, 0, 1)).alias("gender"),
         F.concat(F.lit("Notes "), draw(seed, "client.notes", p, 0, 99).cast("string")).alias("notes_client"),
-        pick(GOALS, draw(seed, "client.goal", p, 0, len(GOALS) - 1)).alias("goal"),
+        pick(goals, draw(seed, "client.goal", p, 0, len(goals) - 1)).alias("goal"),
     )
     return conform(out, "client")
 
@@ -176,7 +179,7 @@ def gen_pair_bookings(t: Tables, n: int = 50, seed: int = 42) -> DataFrame:
     if ns * nph == 0:
         return conform(t.schedule_client.limit(0), "schedule_client")
     picks = permuted_indices(t.spark, ns * nph, n, seed)
-    pairs = picks.select("k", (F.floor(F.col("p") / nph) + 1).alias("__s"),
+    pairs = picks.select("k", (whole(F.col("p"), nph) + 1).alias("__s"),
                          (F.pmod(F.col("p"), F.lit(nph)) + 1).alias("__c"))
     pairs = (pairs.join(slots.withColumnRenamed("__n", "__s"), "__s")
              .join(phones.select(F.col("__n").alias("__c"), F.col("phone").alias("client_phone")), "__c"))
@@ -302,7 +305,7 @@ def gen_payments(t: Tables, n: int = 50, seed: int = 42,
     if npk * nd == 0:
         return conform(t.payment.limit(0), "payment")
     picks = permuted_indices(t.spark, npk * nd, n, seed)
-    rows = picks.select("k", (F.floor(F.col("p") / nd) + 1).alias("__p"),
+    rows = picks.select("k", (whole(F.col("p"), nd) + 1).alias("__p"),
                         (F.pmod(F.col("p"), F.lit(nd)) + 1).alias("__d"))
     rows = (rows.join(packages.withColumnRenamed("__n", "__p"), "__p")
             .join(pk, "package_id")
@@ -316,19 +319,6 @@ def gen_payments(t: Tables, n: int = 50, seed: int = 42,
     return conform(out, "payment")
 
 
-def seed_discounts(spark: SparkSession, as_of: dt.date) -> DataFrame:
-    """The five standard discounts of a fresh seeded dataset, dated relative to `as_of`."""
-    d = dt.timedelta
-    rows = [
-        (1, "Welcome Bonus", Decimal(10), as_of, as_of + d(days=30)),
-        (2, "Seasonal Offer", Decimal(15), as_of - d(days=10), as_of + d(days=20)),
-        (3, "Black Friday", Decimal(25), dt.date(2025, 11, 29), dt.date(2025, 12, 1)),
-        (4, "Old Client", Decimal(20), None, None),
-        (5, "Referral", Decimal(5), as_of, as_of + d(days=60)),
-    ]
-    return spark.createDataFrame(rows, schema.struct_type("discount"))
-
-
 def sample_rows(t: Tables, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly min(n, distinct bookings) distinct bookings, each equally likely, seeded."""
     b = t.schedule_client.dropDuplicates(["slot_id"])

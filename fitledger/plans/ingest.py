@@ -166,19 +166,3 @@ def _ingest_sql() -> str:
 
 
 INGEST_RAW_TABLES_SQL = _ingest_sql()
-
-
-def _run_reports_sql() -> str:
-    from fitledger.plans import payments, sessions
-
-    sql = {"discount_impact": payments.DISCOUNT_IMPACT_SQL,
-           "revenue_by_country": payments.REVENUE_BY_COUNTRY_SQL,
-           "session_type_summary": sessions.SESSION_TYPE_SUMMARY_SQL,
-           "location_distribution": sessions.LOCATION_DISTRIBUTION_SQL,
-           "payment_history": payments.PAYMENT_HISTORY_SQL,
-           "next_session": sessions.NEXT_SESSION_SQL}
-    return "\nUNION ALL ".join(f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({q}) r"
-                               for name, q in sql.items())
-
-
-RUN_REPORTS_SQL = _run_reports_sql()

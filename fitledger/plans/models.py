@@ -76,8 +76,9 @@ def payment_examples(t: Tables) -> DataFrame:
     pkg = t.prepaid_package.select("package_id", F.col("client_phone").alias("owner"),
                                    "number_sessions", "price_package")
     disc = t.discount.select("discount_id", "discount_value")
-    cl = (t.client.dropDuplicates(["phone"])
-          .select(F.col("phone").alias("client_phone"), "age", "gender", "country_name"))
+    # Of a client exported twice, the row with the greatest values, whatever the order of the rows.
+    cl = (t.client.groupBy(F.col("phone").alias("client_phone"))
+          .agg(F.max(F.struct("age", "gender", "country_name")).alias("c")).select("client_phone", "c.*"))
     j = (ex.join(pkg, "package_id", "left").join(disc, "discount_id", "left")
          .join(cl, "client_phone", "left")
          .join(payer_hist, ["client_phone", "day"], "left").join(pkg_hist, ["package_id", "day"], "left"))

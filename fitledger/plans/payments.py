@@ -66,7 +66,7 @@ def revenue_totals(amounts: DataFrame) -> DataFrame:
     )
     g, d = F.col("gross_revenue"), F.col("total_discounts")
     share = (F.when(g == 0, F.lit(0).cast(money.PERCENT))
-             .otherwise(F.round(F.try_divide(d * 100, g), 2).cast(money.PERCENT)))
+             .otherwise(money.percent(d, g)))
     return sums.withColumn("discount_share_pct", share)
 
 

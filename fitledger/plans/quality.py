@@ -137,8 +137,8 @@ def delete_cascade(t: Tables, request: DataFrame) -> tuple[DataFrame, DataFrame,
     d = req.join(blocked_direct.unionByName(blocked_via), "schedule_id", "left_anti")
     deleted = (t.schedule_client.join(d, "schedule_id", "left_semi")
                .select("slot_id", "schedule_id").dropDuplicates(["slot_id"]))
-    new_slots = t.schedule_trainer.join(d, "schedule_id", "left_anti")
-    new_bookings = t.schedule_client.join(d, "schedule_id", "left_anti")
+    new_slots = t.schedule_trainer.join(d, "schedule_id", "left_anti").select(*t.schedule_trainer.columns)
+    new_bookings = t.schedule_client.join(d, "schedule_id", "left_anti").select(*t.schedule_client.columns)
     return deleted, new_slots, new_bookings
 
 

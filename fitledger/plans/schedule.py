@@ -147,22 +147,6 @@ LEFT JOIN (SELECT schedule_id, count(*) AS n FROM training_session GROUP BY 1) s
 GROUP BY 1, 2
 """
 
-_PLACE = """CASE WHEN lower(location) LIKE '%gym%' THEN 'Gym'
-            WHEN lower(location) LIKE '%online%' OR lower(location) LIKE '%home%' THEN 'Online'
-            WHEN lower(location) LIKE '%outdoor%' THEN 'Outdoor' ELSE 'Other' END"""
-
-SLOT_UTILIZATION_SQL = f"""
-WITH a AS (
-  SELECT {_PLACE} AS place_type, date_trunc('month', day)::DATE AS month, count(*) AS available_slots,
-         count(*) FILTER (WHERE b.booked) AS booked_slots
-  FROM schedule_trainer st LEFT JOIN {_BOOKED} b USING (schedule_id)
-  WHERE st.is_available GROUP BY 1, 2)
-SELECT place_type, month, available_slots, booked_slots,
-       ((2 * booked_slots * 10000 + available_slots) // (2 * available_slots) * 0.01)::DECIMAL(9,2)
-         AS utilization_pct
-FROM a
-"""
-
 SLOT_HEADCOUNT_SQL = """
 SELECT schedule_id, count(*) AS bookings,
        count(*) FILTER (WHERE status = 'Confirmed') AS confirmed,

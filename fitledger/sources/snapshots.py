@@ -12,6 +12,7 @@ skip and the next write does not reuse.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,24 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """(modification time, length) of a file or folder, or None when it does not exist."""
+def file_stamp(spark: SparkSession, path: str) -> str | None:
+    """A digest of the name, time and length of a file, or of all files below a folder.
+
+    None when there is nothing at `path`.
+    """
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return None
-    st = fs.getFileStatus(jpath)
-    return st.getModificationTime(), st.getLen()
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        st = files.next()
+        found.append((st.getPath().toString(), st.getModificationTime(), st.getLen()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, bool]]:

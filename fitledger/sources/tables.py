@@ -14,6 +14,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fitledger import schema
 from fitledger.sources.snapshots import file_stamp
@@ -45,13 +46,15 @@ def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
         tried = F.col(name).try_cast(target)
         if strict:
             bad = F.col(name).isNotNull() & tried.isNull()
+            if not isinstance(present[name], T.StringType):  # a cast that changes the value, such as 7.5 to 7
+                bad = bad | ~F.col(name).eqNullSafe(tried.cast(present[name]))
             msg = f"{table}.{name}: value does not fit declared type {target.simpleString()}"
             tried = F.when(bad, F.raise_error(F.lit(msg)).cast(target)).otherwise(tried)
         cols.append(tried.alias(name))
     return df.select(*cols)
 
 
-# Per session: (path, modification time, length) -> conformed DataFrame.  Listing a
+# Per session: (path, stamp of all its files) -> conformed DataFrame.  Listing a
 # table and reading its Parquet footers costs a round trip to storage per query;
 # an unchanged file can reuse the analysed plan.
 _READS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()

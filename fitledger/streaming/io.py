@@ -17,17 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fitledger import schema
-from fitledger.sources.snapshots import _complete_attempts, attempt_name
+from fitledger.sources.snapshots import _complete_attempts, attempt_name, is_folder
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
                  pattern: str | None = None) -> DataFrame:
-    """Stream `<folder>/<table>.parquet` (or files matching `pattern`) in the declared schema."""
-    reader = (spark.readStream.schema(schema.struct_type(table))
-              .option("pathGlobFilter", pattern or f"{table}.parquet"))
+    """Stream `<folder>/<table>.parquet`, one file or a folder of files, in the declared schema.
+
+    `pattern` streams the files of `folder` with matching names instead.
+    """
+    declared = schema.struct_type(table)
+    reader = spark.readStream.schema(declared)
+    path = f"{folder.rstrip('/')}/{table}.parquet"
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if pattern is None and is_folder(spark, path):
+        return reader.parquet(path).select(*declared.fieldNames())
+    return reader.option("pathGlobFilter", pattern or f"{table}.parquet").parquet(folder)
 
 
 class EpochTable:
