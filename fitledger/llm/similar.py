@@ -193,8 +193,12 @@ def _classes(rows: DataFrame, contents: DataFrame, groups: DataFrame, similarity
 
     found = stored(pairs.groupBy("group", "a", "b").applyInArrow(link, "content long, root long, n_links long"), "links")
     links = found.groupBy("content").agg(F.sum("n_links").alias("n_links"), F.min("root").alias("root"))
-    # Groups of one block are done; the parts of larger ones are joined by their common members.
-    roots = connected_components(found.where("content != root"), "content", "root").select(
+    # A group of one block is done; the parts of larger ones are joined by their common members.
+    split = groups.where(F.col("size") > BLOCK).select("content")
+    edges = stored(found.where("content != root").join(split, "content", "left_semi"), "links-of-large-groups")
+    if edges.isEmpty():
+        return links.select("content", "root", "n_links")
+    roots = connected_components(edges, "content", "root").select(
         F.col("vertex").alias("content"), F.col("component").alias("joined"))
     return links.join(roots, "content", "left").select("content", F.coalesce("joined", "root").alias("root"), "n_links")
 
