@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitledger.llm.store import stored
 from fitledger.llm.words import NON_WORD, Words
 
 #: Labelled texts that the model is fitted on, at most.
@@ -57,7 +58,7 @@ def fit(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, rounds: i
     """Weights and thresholds for `grades` 0, 1, ... of texts with the given features."""
     rows = np.repeat(np.arange(len(grades)), np.diff(offsets))
     bad = grades > 0
-    size = 1 << _BITS
+    size = int(features.max(initial=0)) + 1
     among = np.bincount(features, bad[rows], size), np.bincount(features, ~bad[rows], size)
     n = max(bad.sum(), 1), max((~bad).sum(), 1)
     total = among[0] + among[1]
@@ -94,7 +95,7 @@ def graded(features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> np.n
     Abuse is measured by the features that hardly occur in texts that are not toxic.
     """
     rows = np.repeat(np.arange(len(toxic)), np.diff(offsets))
-    size = 1 << _BITS
+    size = int(features.max(initial=0)) + 1
     bad, good = np.bincount(features, toxic[rows], size), np.bincount(features, ~toxic[rows], size)
     abuse = (bad >= _LEAST_TEXTS) & (bad / max(toxic.sum(), 1) > 50 * good / max((~toxic).sum(), 1))
     amount = _sums(abuse[features], offsets)
@@ -112,6 +113,26 @@ def predict(model: Model, features: np.ndarray, offsets: np.ndarray) -> np.ndarr
     return 1 / (1 + np.exp(-(line[:, None] - model.thresholds)))
 
 
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """The features (sorted) that stand in toxic texts clearly more or less often than in others."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, offsets = text_features(batch.column(0))
+            toxic = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), np.diff(offsets))
+            found, at = np.unique(features, return_inverse=True)
+            bad = np.bincount(at, toxic, len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(bad), pa.array(np.bincount(at, minlength=len(found)) - bad)],
+                                             ["feature", "bad", "good"])
+
+    n = dict(sample.groupBy("toxic").count().collect())
+    bad, good = max(n.get(True, 0), 1), max(n.get(False, 0), 1)
+    mean = (F.col("bad") + F.col("good")) / (bad + good)
+    spread = F.sqrt(F.greatest(mean * (1 - mean), F.lit(0.0)) * (1 / bad + 1 / good)) + 1e-9
+    sums = sample.mapInArrow(count, "feature long, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    telling = (F.col("bad") + F.col("good") >= _LEAST_TEXTS) & (F.abs(F.col("bad") / bad - F.col("good") / good) > _LEAST_Z * spread)
+    return np.sort(sums.where(telling).select("feature").toArrow()["feature"].to_numpy())
+
+
 def rate(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of `docs`: doc_id, severity (expected grade, 0 to 2), grade (most passed thresholds) and toxic.
 
@@ -122,18 +143,26 @@ def rate(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
 
+    sample = rows.join(F.broadcast(known), "doc_id").select("text", (F.col("toxic") > 0).alias("toxic"))
+    sample = stored(sample.orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS), "labelled-texts")
+    chosen = _telling_features(sample)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep = np.zeros(1 << _BITS, bool)
+        keep[chosen] = True
         for batch in batches:
-            features, offsets = text_features(batch.column(0))
+            features, offsets = text_features(batch.column(0), keep)
+            features = np.searchsorted(chosen, features)
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(features, pa.int32())),
                                               batch.column(1)], ["features", "toxic"])
 
-    sample = rows.join(F.broadcast(known), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sample = sample.orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS).mapInArrow(read, "features array<int>, toxic int").toArrow()
-    lists = sample["features"].combine_chunks()
+    read_sample = sample.mapInArrow(read, "features array<int>, toxic boolean").toArrow()
+    lists = read_sample["features"].combine_chunks()
     features, offsets = lists.values.to_numpy().astype(np.int64), lists.offsets.to_numpy().astype(np.int64)
-    toxic = sample["toxic"].to_numpy().astype(np.int64) > 0
-    shared = docs.sparkSession.sparkContext.broadcast(fit(features, offsets, graded(features, offsets, toxic)))
+    toxic = read_sample["toxic"].to_numpy().astype(bool)
+    model = fit(features, offsets, graded(features, offsets, toxic))
+    model.features = chosen[model.features] if len(chosen) else chosen
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
