@@ -3,11 +3,11 @@
 On a cluster that is the shared folder named by `spark.checkpoint.dir`, never
 a machine-local temporary folder.  Each job writes under
 `<checkpoint dir>/fitledger/<job>/<input id>`.  The input id covers the input
-folder and a fingerprint of this library's own code, so output written by
-other code is never resumed.  For batch jobs it also covers each table file's
-size and modification time, so a rerun over unchanged input resumes the
-earlier run's output while changed input starts afresh.  Streams leave the
-files out, so new files in the folder are picked up from the checkpoint.
+folder.  For batch jobs it also covers a fingerprint of this library's own code
+and each table file's size and modification time, so output written by other
+code is never resumed, and a rerun over unchanged input resumes the earlier
+run's output.  Streams leave both out: new files are picked up from the
+checkpoint, and a change of code emits nothing twice.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from fitledger import schema
 from fitledger.sources.snapshots import file_stamp
 
 
+#: Raised only when a stream's state can't be read by new code; it then starts afresh.
+STREAM_VERSION = "1"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's spark.checkpoint.dir, the folder every executor can reach."""
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -44,9 +48,9 @@ def code_fingerprint() -> str:
 def job_dir(spark: SparkSession, job: str, input_root: str, stream: bool = False) -> str:
     """Default output folder of `job` over `input_root` (see the module docstring)."""
     root = input_root.rstrip("/")
-    parts = [root, code_fingerprint()]
+    parts = [root, STREAM_VERSION]
     if not stream:
-        parts += [f"{t}:{file_stamp(spark, f'{root}/{t}.parquet')}" for t in schema.TABLE_ORDER]
+        parts = [root, code_fingerprint(), *(f"{t}:{file_stamp(spark, f'{root}/{t}.parquet')}" for t in schema.TABLE_ORDER)]
     digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/fitledger/{job}/{digest}"
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fitledger import jobs
 from fitledger.functions import money
 from fitledger.operators.dense import permuted_indices
+from fitledger.sources import workdir
 from fitledger.sources.tables import Tables, conform
 
 
@@ -67,3 +68,11 @@ def test_pairs_are_drawn_from_the_whole_space(spark):
     picks = [r.p for r in permuted_indices(spark, size, 50, seed=42).collect()]
     assert len(set(picks)) == 50
     assert {p * 10 // size for p in picks} == set(range(10))
+
+
+def test_streams_keep_their_folder_when_code_changes(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    before = [workdir.job_dir(spark, "job", root, stream=stream) for stream in (True, False)]
+    monkeypatch.setattr(workdir, "code_fingerprint", lambda: "other code")
+    assert workdir.job_dir(spark, "job", root, stream=True) == before[0]
+    assert workdir.job_dir(spark, "job", root) != before[1]
