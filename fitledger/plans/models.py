@@ -42,10 +42,15 @@ def _classifier(categorical: list[str], numeric: list[str], seed: int) -> Pipeli
     return Pipeline(stages=[*idx, ohe, vec, gbt])
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Write the examples once to the shared checkpoint folder; training passes re-read them."""
+def _materialized(df: DataFrame, key: str) -> DataFrame:
+    """Write the examples once to the shared checkpoint folder; training passes re-read them.
+
+    Training samples by partition and row, so both follow from the examples' values and not from
+    how the tables were stored.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key).sortWithinPartitions(key, *[c for c in df.columns if c != key]).checkpoint(eager=True)
 
 
 def _score(model, test: DataFrame, key: str, name: str) -> DataFrame:
@@ -102,7 +107,7 @@ def payment_examples(t: Tables) -> DataFrame:
 
 def payment_failure_model(t: Tables, split: dt.date = SPLIT, seed: int = 42) -> DataFrame:
     """Train on payments before `split`, return failure_probability for those on or after it."""
-    ex = _materialized(payment_examples(t))
+    ex = _materialized(payment_examples(t), "payment_id")
     train, test = ex.where(F.col("day") < F.lit(split)), ex.where(F.col("day") >= F.lit(split))
     model = _classifier(["method", "gender", "country"],
                         ["discount_pct", "has_discount", "price", "sessions", "pays_own", "age", "hour",
@@ -134,7 +139,7 @@ def session_examples(t: Tables) -> DataFrame:
 
 def session_cancellation_model(t: Tables, split: dt.date = SPLIT, seed: int = 42) -> DataFrame:
     """Train on sessions whose slot day is before `split`; return cancel_probability for the rest."""
-    ex = _materialized(session_examples(t))
+    ex = _materialized(session_examples(t), "session_id")
     train, test = ex.where(F.col("day") < F.lit(split)), ex.where(F.col("day") >= F.lit(split))
     model = _classifier(["type_session", "place", "booking_status"],
                         ["duration", "start_hour", "weekday", "sessions", "price"], seed).fit(train)
@@ -147,12 +152,18 @@ def _client_activity(t: Tables, cutoff: dt.date, horizon_days: int) -> DataFrame
         "slot_id", "client_phone", "status", "schedule_id").join(
         t.schedule_trainer.select("schedule_id", "day"), "schedule_id")
     c = F.lit(cutoff)
-    before = days.where(F.col("day") < c)
+    held = t.training_session.dropDuplicates(["session_id"]).groupBy("slot_id").agg(
+        F.count(F.when(F.col("status") == "Completed", 1)).alias("held"),
+        F.count(F.when(F.col("status") == "Cancelled", 1)).alias("called_off"))
+    before = days.where(F.col("day") < c).join(held, "slot_id", "left")
     feats = before.groupBy("client_phone").agg(
         F.count(F.lit(1)).cast("double").alias("bookings"),
         F.count(F.when(F.col("day") >= F.date_sub(c, 90), 1)).cast("double").alias("bookings_90d"),
         F.count(F.when(F.col("day") >= F.date_sub(c, 30), 1)).cast("double").alias("bookings_30d"),
         F.count(F.when(F.col("status") == "Cancelled", 1)).cast("double").alias("cancelled"),
+        F.coalesce(F.sum("held"), F.lit(0)).cast("double").alias("sessions_completed"),
+        F.coalesce(F.sum("called_off"), F.lit(0)).cast("double").alias("sessions_cancelled"),
+        F.datediff(c, F.max(F.when(F.col("held") > 0, F.col("day")))).cast("double").alias("days_since_session"),
         F.datediff(c, F.max("day")).cast("double").alias("days_since_last"),
         F.datediff(c, F.min("day")).cast("double").alias("tenure_days"),
     ).where(F.col("bookings_90d") > 0)
@@ -165,14 +176,17 @@ def _client_activity(t: Tables, cutoff: dt.date, horizon_days: int) -> DataFrame
              .select("client_phone").distinct().withColumn("__back", F.lit(1)))
     return (feats.join(pays, "client_phone", "left").join(after, "client_phone", "left")
             .select("client_phone", "bookings", "bookings_90d", "bookings_30d", "cancelled",
+                    "sessions_completed", "sessions_cancelled",
+                    F.coalesce("days_since_session", F.col("tenure_days") + 1).alias("days_since_session"),
                     "days_since_last", "tenure_days",
                     F.coalesce("payments", F.lit(0.0)).alias("payments"),
                     F.coalesce("failed_payments", F.lit(0.0)).alias("failed_payments"),
                     F.when(F.col("__back").isNull(), 1.0).otherwise(0.0).alias("label")))
 
 
-CHURN_FEATURES = ["bookings", "bookings_90d", "bookings_30d", "cancelled", "days_since_last",
-                  "tenure_days", "payments", "failed_payments"]
+CHURN_FEATURES = ["bookings", "bookings_90d", "bookings_30d", "cancelled", "sessions_completed",
+                  "sessions_cancelled", "days_since_session", "days_since_last", "tenure_days",
+                  "payments", "failed_payments"]
 
 
 def client_churn_model(t: Tables, as_of: dt.date = SPLIT, horizon_days: int = 91,
@@ -184,8 +198,8 @@ def client_churn_model(t: Tables, as_of: dt.date = SPLIT, horizon_days: int = 91
     is already known at `as_of`.  Returns client_phone, churn_probability and
     churned, the observed outcome where the tables already cover it.
     """
-    train = _materialized(_client_activity(t, as_of - dt.timedelta(days=horizon_days), horizon_days))
-    score = _materialized(_client_activity(t, as_of, horizon_days))
+    train = _materialized(_client_activity(t, as_of - dt.timedelta(days=horizon_days), horizon_days), "client_phone")
+    score = _materialized(_client_activity(t, as_of, horizon_days), "client_phone")
     model = _classifier([], CHURN_FEATURES, seed).fit(train)
     scored = model.transform(score)
     return scored.select("client_phone", vector_to_array("probability")[1].alias("churn_probability"),
@@ -222,7 +236,7 @@ SEGMENT_FEATURES = ["sessions", "completed", "cancelled", "share_strength", "sha
 
 def client_segments(t: Tables, k: int = 4, seed: int = 42) -> DataFrame:
     """Clients clustered by k-means on standardized attendance, spending, mix and progress."""
-    feats = _materialized(client_features(t))
+    feats = _materialized(client_features(t), "client_phone")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -9,13 +9,15 @@ folder it resumes from the checkpoint and counts nothing twice.
 State sizes: de-duplication by id keeps every id seen (copies may arrive at
 any time), which on large streams wants the RocksDB state store
 (`spark.sql.streaming.stateStore.providerClass`); per-day revenue keeps state
-only inside its 45-day watermark; the per-client and per-slot states grow
+only for the 45 days in which a row may still come; the per-client and per-slot states grow
 with clients and slots, not with rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,16 +36,6 @@ def _run(query_builder, out: str, name: str):
         raise handle.exception()
 
 
-def _instant(col: str) -> F.Column:
-    """A wall-clock time without zone as the instant it names in UTC, whatever the session zone.
-
-    Watermarks need zone-aware timestamps; reading the wall clock as UTC keeps
-    day boundaries and lateness exact.
-    """
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {col})")
-    return F.timestamp_micros(micros)
-
-
 def _priced(stream: DataFrame, t: Tables) -> DataFrame:
     """Completed, de-duplicated payments of a stream joined to static packages and discounts."""
     pkg = t.prepaid_package.select("package_id", "price_package")
@@ -51,7 +43,7 @@ def _priced(stream: DataFrame, t: Tables) -> DataFrame:
     pct = money.discount_pct(F.col("discount_value"))
     price = F.col("price_package")
     return (stream.join(pkg, "package_id").join(disc, "discount_id", "left")
-            .select("payment_id", *[c for c in ("date_payment", "__event") if c in stream.columns],
+            .select("payment_id", *[c for c in ("date_payment",) if c in stream.columns],
                     money.gross_amount(price).alias("gross_amount"),
                     money.discount_amount(price, pct).alias("discount_amount"),
                     money.net_amount(price, pct).alias("net_amount")))
@@ -87,30 +79,80 @@ DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("payment
                       T.StructField("net_revenue", money.TOTAL)])
 
 
-def stream_daily_revenue(t: Tables, source: DataFrame, out: str, lateness: str = "45 days") -> DataFrame:
-    """Net revenue per payment day, accepting rows up to `lateness` behind the newest seen.
+COUNTED = T.StructType([T.StructField("payment_id", T.LongType()), T.StructField("date_payment", T.TimestampNTZType()),
+                        T.StructField("net_amount", money.AMOUNT)])
+#: Rows of a file whose running latest date is found in one task.
+SECTION = 1_000_000
+
 
-    The watermark bounds both the de-duplication state and the per-day
-    state; a day's row is final once the watermark has passed it.
+def in_time(rows: DataFrame, seen: dt.datetime | None, lateness_days: int) -> DataFrame:
+    """Rows dated no more than `lateness_days` before the latest date ahead of them.
+
+    Rows come in order of `modified`, `file` and `place`, after others whose latest date is `seen`.
+    The latest date is carried on within sections of a file, and from section to section by their
+    maxima alone.
     """
-    pay = (source.where((F.col("status") == "Completed") & F.col("package_id").isNotNull()
-                        & F.col("date_payment").isNotNull())
-           .withColumn("__event", _instant("date_payment"))
-           .withWatermark("__event", lateness)
-           .dropDuplicates(["payment_id", "__event"]))
-    priced = _priced(pay, t)
-    per_day = (priced.groupBy(F.window("__event", "1 day").alias("w"))
-               .agg(F.count(F.lit(1)).alias("payments"), F.sum("net_amount").alias("net")))
-    table = EpochTable(t.spark, f"{out}/daily_revenue", DAILY)
-
-    def merge(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-        day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("w.start")) / 86_400_000_000).cast("int"))
-        upd = batch.select(day.alias("day"), "payments",
-                           F.coalesce(F.col("net"), F.lit(0)).cast(money.TOTAL).alias("net_revenue"))
-        return upd if prev is None else prev.join(upd.select("day"), "day", "left_anti").unionByName(upd)
-
-    _run(per_day.writeStream.outputMode("update").foreachBatch(table.writer(merge)), out, "daily_revenue")
-    return table.read()
+    key = ["modified", "file", "section"]
+    rows = rows.withColumn("section", F.floor(F.col("place") / SECTION))
+    earlier = Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy(*key).agg(F.max("date_payment").alias("end")).select(*key, F.max("end").over(earlier).alias("before"))
+    within = Window.partitionBy(*key).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest(F.max("date_payment").over(within), F.col("before"), _moment(seen))
+    return (rows.join(ends, key).withColumn("latest", latest)
+            .where(F.col("latest").isNull() | (F.col("date_payment") >= F.col("latest") - F.make_dt_interval(F.lit(lateness_days)))))
+
+
+def _moment(value: dt.datetime | None) -> Column:
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
+
+
+def stream_daily_revenue(t: Tables, source: DataFrame, out: str, lateness_days: int = 45) -> DataFrame:
+    """Net revenue per payment day, without rows that come too late.
+
+    A row is too late if it is dated more than `lateness_days` before the latest date ahead of it in
+    the table, so the result is the same however the table is cut into micro-batches.  A day's row is
+    final once the latest date is that far past it.  `source` must stream files.
+
+    A copy has the date of its payment, so only payments inside that span are kept to recognise copies.
+    """
+    base = f"{out}/daily_revenue_in_order"
+    newest = EpochTable(t.spark, f"{base}/latest_date", T.StructType([T.StructField("latest", T.TimestampNTZType())]))
+    counted = EpochTable(t.spark, f"{base}/counted", COUNTED)
+    recent = EpochTable(t.spark, f"{base}/recent", T.StructType(COUNTED.fields[:2]))
+    days = EpochTable(t.spark, f"{base}/days", DAILY)
+
+    def count(batch: DataFrame, epoch: int) -> None:
+        before, known = newest.latest_before(epoch), recent.latest_before(epoch)
+        seen = None if before is None else before.first()[0]
+
+        def fresh(_prev: DataFrame | None, rows: DataFrame) -> DataFrame:
+            rows = (in_time(rows.where(F.col("date_payment").isNotNull()), seen, lateness_days)
+                    .where((F.col("status") == "Completed") & F.col("package_id").isNotNull()).dropDuplicates(["payment_id"]))
+            return _priced(rows if known is None else rows.join(known, "payment_id", "left_anti"), t)
+
+        def still_open(prev: DataFrame | None, rows: DataFrame) -> DataFrame:
+            rows = rows.select("payment_id", "date_payment")
+            rows = rows if prev is None else prev.unionByName(rows)
+            return rows.where(F.col("date_payment") >= _moment(now) - F.make_dt_interval(F.lit(lateness_days)))
+
+        def add(prev: DataFrame | None, rows: DataFrame) -> DataFrame:
+            new = rows.select(F.to_date("date_payment").alias("day"), F.lit(1).cast("long").alias("payments"),
+                              F.coalesce("net_amount", F.lit(0)).cast(money.TOTAL).alias("net_revenue"))
+            new = new if prev is None else new.unionByName(prev)
+            return new.groupBy("day").agg(F.sum("payments").alias("payments"), F.sum("net_revenue").cast(money.TOTAL).alias("net_revenue"))
+
+        # Each table skips a batch that it already holds, so a batch repeated after a stop counts once.
+        counted.writer(fresh)(batch, epoch)
+        newest.writer(lambda _prev, rows: rows.agg(F.greatest(F.max("date_payment"), _moment(seen)).alias("latest")))(batch, epoch)
+        now = newest.read().first()[0]
+        recent.writer(still_open)(counted.read(), epoch)
+        days.writer(add)(counted.read(), epoch)
+
+    place = [F.col(f"_metadata.{field}").alias(name) for field, name in
+             (("file_modification_time", "modified"), ("file_path", "file"), ("row_index", "place"))]
+    rows = source.select("payment_id", "package_id", "discount_id", "status", "date_payment", *place)
+    _run(rows.writeStream.foreachBatch(count), out, "daily_revenue_in_order")
+    return days.read()
 
 
 COUNTS = T.StructType([T.StructField("type_session", T.StringType()),
@@ -206,9 +248,14 @@ def stream_full_class_alerts(spark: SparkSession, source: DataFrame, out: str,
 STREAM_DISCOUNT_IMPACT_SQL = DISCOUNT_IMPACT_SQL
 
 STREAM_DAILY_REVENUE_SQL = f"""
+WITH arrived AS (SELECT payment_id, date_payment, row_number() OVER () AS place FROM payment),
+seen AS (SELECT *, max(date_payment) OVER (ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+         FROM arrived)
 SELECT date_payment::DATE AS day, count(*) AS payments,
        coalesce(sum(net_amount), 0)::DECIMAL(38,2) AS net_revenue
-FROM ({COMPLETED_PAYMENTS_SQL}) cp WHERE date_payment IS NOT NULL GROUP BY 1
+FROM ({COMPLETED_PAYMENTS_SQL}) cp WHERE payment_id IN (
+  SELECT payment_id FROM seen WHERE date_payment >= latest - INTERVAL 45 DAY OR (latest IS NULL AND date_payment IS NOT NULL))
+GROUP BY 1
 """
 
 STREAM_SESSION_STATUS_COUNTS_SQL = """

@@ -105,6 +105,14 @@ def test_client_churn_model_quality(spark, odd):
     assert labelled.count() > 0 and ev.evaluate(labelled) >= 0.6
 
 
+@pytest.mark.parametrize("model", [models.payment_failure_model, models.session_cancellation_model, models.client_churn_model])
+def test_scores_do_not_depend_on_the_order_of_rows(spark, data_dir, model):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    mixed = Tables.of(spark, {name: t[name].repartition(5, F.rand(3)) for name in schema.TABLE_ORDER})
+    a, b = ({r[0]: round(r[1], 6) for r in model(tables).collect()} for tables in (t, mixed))
+    assert a == b
+
+
 def test_client_segments_cover_every_client(spark, odd):
     t = Tables(spark, odd)
     seg = models.client_segments(t, k=4)
@@ -119,8 +127,8 @@ def _chunked(spark, root, table, folder, parts, first, last):
     now = time.time()
     for i in range(first, last + 1):
         lo, hi = i * n // parts, (i + 1) * n // parts
-        (df.orderBy("__i").limit(hi).orderBy(F.col("__i").desc()).limit(hi - lo).drop("__i")
-         .coalesce(1).write.parquet(f"{folder}/{i:03d}"))
+        (df.orderBy("__i").limit(hi).orderBy(F.col("__i").desc()).limit(hi - lo)
+         .coalesce(1).sortWithinPartitions("__i").drop("__i").write.parquet(f"{folder}/{i:03d}"))
         # The file source takes files oldest first; give the chunks distinct, increasing times.
         for f in glob.glob(f"{folder}/{i:03d}/*.parquet"):
             os.utime(f, (now - 100 * (parts - i), now - 100 * (parts - i)))
@@ -132,11 +140,7 @@ def _chunked(spark, root, table, folder, parts, first, last):
     ("stream_session_status_counts", "training_session"), ("stream_latest_progress", "progress"),
     ("stream_dedup_payments", "payment"), ("stream_full_class_alerts", "schedule_client"),
 ])
-def test_stream_stops_resumes_and_equals_batch_answer(spark, odd, data_dir, scratch, name, table):
-    if name == "stream_daily_revenue":
-        # Equal to the batch answer only when no row is too late; the odd copy is
-        # shuffled, while the regular tables arrive at most 44 days late.
-        odd = f"{data_dir}/sf0.01"
+def test_stream_stops_resumes_and_equals_batch_answer(spark, odd, scratch, name, table):
     folder = f"{scratch}/chunks-{name}"
     out = f"{scratch}/stream-{name}"
     fn = getattr(streams, name)
