@@ -49,6 +49,28 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
+def references(child: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
+    """child_key, fk_column, target, value for every non-NULL reference, from one scan of `child`.
+
+    `columns` maps each referring column to the name of its target.
+    """
+    refs = F.array(*[F.struct(F.lit(c).alias("fk_column"), F.lit(target).alias("target"), as_text(F.col(c)).alias("value"))
+                     for c, target in columns.items()])
+    return child.select(as_text(F.col(key)).alias("child_key"), F.inline(refs)).where(F.col("value").isNotNull())
+
+
+def dangling(refs: DataFrame, keys: DataFrame, parts: Mapping[str, int]) -> DataFrame:
+    """The rows of `refs` whose (target, value) is not in `keys`, by one join for all targets.
+
+    References to one value are dealt over `parts[target]` tasks, since a value may hold much of
+    a table; the target's keys are repeated once per part.
+    """
+    n = F.element_at(F.create_map(*[F.lit(x) for item in parts.items() for x in item]), F.col("target"))
+    dealt = refs.withColumn("part", F.pmod(F.xxhash64("child_key"), n).cast("int"))
+    copies = keys.withColumn("part", F.explode(F.sequence(F.lit(0), n - 1)))
+    return dealt.join(copies, ["target", "value", "part"], "left_anti").drop("part")
+
+
 def apply_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Add each defaulted column the batch omits; a column that is present keeps its NULLs."""
     missing = {c: F.lit(v) for c, v in defaults.items() if c not in df.columns}

@@ -59,18 +59,25 @@ def check_not_null(t: Tables) -> DataFrame:
     ])
 
 
+#: Tasks over which references to one key are dealt.  A phone, country or discount may hold much of
+#: a table; a booking has about one session.
+_PARTS = {fk.parent: 1 if fk.parent == "schedule_client" else 8 for fk in schema.FOREIGN_KEYS}
+
+
 def check_foreign_key(t: Tables) -> DataFrame:
-    """child_table, child_key, fk_column, bad_value for each distinct orphan reference."""
-    frames = []
+    """child_table, child_key, fk_column, bad_value for each distinct orphan reference.
+
+    Each table is read once for all its references and once for its key.
+    """
+    targets: dict[str, dict[str, str]] = {}
     for fk in schema.FOREIGN_KEYS:
-        child_key = schema.PRIMARY_KEYS[fk.child]
-        bad = ops.orphans(t[fk.child].select(child_key, fk.column) if child_key != fk.column
-                          else t[fk.child].select(fk.column),
-                          fk.column, t[fk.parent], fk.parent_key)
-        frames.append(bad.select(
-            F.lit(fk.child).alias("child_table"), ops.as_text(F.col(child_key)).alias("child_key"),
-            F.lit(fk.column).alias("fk_column"), ops.as_text(F.col(fk.column)).alias("bad_value")))
-    return _union(frames).distinct()
+        targets.setdefault(fk.child, {})[fk.column] = fk.parent
+    refs = _union([ops.references(t[child], schema.PRIMARY_KEYS[child], columns).select(F.lit(child).alias("child_table"), "*")
+                   for child, columns in targets.items()])
+    keys = _union([t[parent].select(F.lit(parent).alias("target"), ops.as_text(F.col(key)).alias("value"))
+                   for parent, key in sorted({(fk.parent, fk.parent_key) for fk in schema.FOREIGN_KEYS})])
+    return (ops.dangling(refs, keys, _PARTS)
+            .select("child_table", "child_key", "fk_column", F.col("value").alias("bad_value")).distinct())
 
 
 def rules() -> list[tuple[str, str, str]]:

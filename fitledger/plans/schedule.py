@@ -66,14 +66,17 @@ def slot_utilization(t: Tables) -> DataFrame:
 def slot_headcount(t: Tables) -> DataFrame:
     """Per booked schedule slot: bookings by status and distinct clients.
 
-    Counts are first taken per (slot, client) and then summed per slot, so the
-    distinct-client count needs no distinct-aggregate expansion of the rows,
-    and a crowded class is combined map-side at both steps.
+    Bookings are shuffled once, by slot and client: copies, which are
+    identical, and the counts per client both need no other order.  Only those
+    counts move again.  Bookings without a phone are spread by their own id, so
+    a crowded drop-in class is not one task.
     """
-    # Copies are identical, so filtering before de-duplication is equivalent and shuffles less.
-    b = t.schedule_client.where(F.col("schedule_id").isNotNull()).dropDuplicates(["slot_id"])
+    who = F.coalesce("client_phone", F.concat(F.lit("booking "), F.col("slot_id").cast("string")), F.lit("booking"))
+    b = (t.schedule_client.where(F.col("schedule_id").isNotNull()).withColumn("who", who)
+         .repartition("schedule_id", "who").dropDuplicates(["schedule_id", "who", "slot_id"]))
     st = F.col("status")
-    per_client = b.groupBy("schedule_id", "client_phone").agg(
+    per_client = b.groupBy("schedule_id", "who").agg(
+        F.max("client_phone").alias("client_phone"),
         F.count(F.lit(1)).alias("bookings"),
         F.count(F.when(st == "Confirmed", 1)).alias("confirmed"),
         F.count(F.when(st == "Pending", 1)).alias("pending"),
