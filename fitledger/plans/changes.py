@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fitledger import schema
 from fitledger.operators import integrity as ops
 from fitledger.operators.dense import dense_index
-from fitledger.sources.snapshots import SegmentedTable
+from fitledger.sources.snapshots import SegmentedTable, SnapshotStore
 from fitledger.sources.tables import Tables, conform
 
 
@@ -64,8 +64,9 @@ def append_batch(spark: SparkSession, target: SegmentedTable, batch: DataFrame,
 
     Returns (result, violations): result is one row of rows_before,
     batch_rows, accepted, rows_after; violations lists what rejected it (empty
-    when accepted).  A batch id already applied counts as accepted and
-    appends nothing again.
+    when accepted) and is kept as a table beside the target, in
+    `<target>_violations/<batch id>`.  A batch id already applied counts as
+    accepted and appends nothing again.
     """
     batch = conform(batch, table)
     if target.has(batch_id):
@@ -78,6 +79,10 @@ def append_batch(spark: SparkSession, target: SegmentedTable, batch: DataFrame,
         accepted = violations.isEmpty()
         if accepted:
             target.append(batch, batch_id)
+        else:
+            reports = SnapshotStore(spark, f"{target.dir}_violations")
+            reports.write(violations, batch_id)
+            violations = reports.read(batch_id)
     before = current.count()
     n = batch.count()
     result = spark.createDataFrame(

@@ -9,12 +9,13 @@ quarantine reason (first failing reason wins):
 - duplicate_key: its key value is held by two or more distinct rows (all of them);
 - orphan: a non-NULL reference matches no *accepted* row of the parent table.
 
-Tables are processed parents first.  Each table is written once, as a
-snapshot partitioned by `quality` ('accepted' or the reason) with a `copies`
-column counting its deliveries, so the curated table is the 'accepted'
-partition and the quarantine is the rest.  A table whose snapshot is already
-complete is not recomputed, so a rerun after a stop resumes where it stopped
-and yields the same tables; a half-written snapshot is never read.
+Tables are processed parents first.  The checked rows of each are staged once,
+partitioned by `quality` ('accepted' or the reason) with a `copies` column
+counting their deliveries.  From there the accepted rows go to the table's
+curated table and the others, with table name and reason, to its quarantine
+table.  A table that is already complete is not written again, so a rerun after
+a stop resumes where it stopped and yields the same tables; a half-written one
+is never read.
 """
 
 from __future__ import annotations
@@ -39,11 +40,12 @@ def _staged_schema(table: str) -> T.StructType:
 
 
 class Curated:
-    """Curated and quarantined rows of an ingest run under `<out>/staged`."""
+    """Tables of an ingest run: `<out>/curated/<table>` and `<out>/quarantine/<table>`."""
 
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
-        self.store = SnapshotStore(spark, f"{out.rstrip('/')}/staged")
+        self.store, self.good, self.bad = (
+            SnapshotStore(spark, f"{out.rstrip('/')}/{part}") for part in ("staged", "curated", "quarantine"))
 
     def staged(self, table: str) -> DataFrame:
         path = self.store.current_path(table)
@@ -51,18 +53,25 @@ class Curated:
             raise FileNotFoundError(table)
         return self.spark.read.schema(_staged_schema(table)).parquet(path)
 
-    def accepted(self, table: str) -> DataFrame:
+    def split(self, table: str) -> None:
+        """Write the curated and the quarantine table from the staged rows, where they are missing."""
         cols = [c for c, _ in schema.COLUMNS[table]]
-        return self.staged(table).where(F.col("quality") == ACCEPTED).select(*cols)
+        rows = self.staged(table)
+        if not self.good.exists(table):
+            self.good.write(rows.where(F.col("quality") == ACCEPTED).select(*cols), table)
+        if not self.bad.exists(table):
+            self.bad.write(rows.where(F.col("quality") != ACCEPTED)
+                           .select(F.lit(table).alias("table_name"), *cols, F.col("quality").alias("reason")), table)
+
+    def accepted(self, table: str) -> DataFrame:
+        return self.good.read(table)
 
     def tables(self) -> Tables:
         """The accepted rows of every table, for running reports on curated data."""
         return Tables.of(self.spark, {name: self.accepted(name) for name in schema.TABLE_ORDER})
 
     def quarantined(self, table: str) -> DataFrame:
-        cols = [c for c, _ in schema.COLUMNS[table]]
-        return (self.staged(table).where(F.col("quality") != ACCEPTED)
-                .select(F.lit(table).alias("table_name"), *cols, F.col("quality").alias("reason")))
+        return self.bad.read(table)
 
 
 def classify(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
@@ -93,12 +102,12 @@ def ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Ingest all twelve tables from `root` into `out`; returns per-table row counts."""
     cur = Curated(spark, out)
     for table in schema.TABLE_ORDER:
-        if cur.store.exists(table):
-            continue
-        parents = {fk.parent: cur.accepted(fk.parent)
-                   for fk in schema.FOREIGN_KEYS if fk.child == table}
-        staged = classify(read_table(spark, root, table), table, parents)
-        cur.store.write(staged, table, partition_by=["quality"])
+        if not cur.store.exists(table):
+            parents = {fk.parent: cur.accepted(fk.parent)
+                       for fk in schema.FOREIGN_KEYS if fk.child == table}
+            staged = classify(read_table(spark, root, table), table, parents)
+            cur.store.write(staged, table, partition_by=["quality"])
+        cur.split(table)
     stats = [cur.staged(table).groupBy().agg(
         F.lit(table).alias("table_name"),
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_read"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from frames import frame, golden, ts
 from fitledger import schema
 from fitledger.plans import changes, quality
-from fitledger.sources.snapshots import SegmentedTable
+from fitledger.sources.snapshots import SegmentedTable, SnapshotStore
 from fitledger.sources.tables import SchemaError, Tables, conform
 
 
@@ -122,6 +122,8 @@ def test_append_all_or_nothing(spark, t, scratch):
     res, viol = changes.append_batch(spark, target, bad, "b2", t)
     assert tuple(res.first()) == (11, 2, False, 11) and target.read().count() == 11
     assert {r.rule for r in viol.collect()} == {"orphan", "existing_key"}
+    kept = SnapshotStore(spark, f"{scratch}/append/payment_violations").read("b2")
+    assert sorted(kept.collect()) == sorted(viol.collect())
 
 
 def test_insert_rows_fills_defaults_and_numbers_rows(spark, t, scratch):
@@ -138,8 +140,6 @@ def test_insert_rows_fills_defaults_and_numbers_rows(spark, t, scratch):
 
 def test_delete_jobs_publish_new_snapshots(spark, data_dir, scratch):
     from fitledger import jobs
-    from fitledger.sources.snapshots import SnapshotStore
-
     root = f"{data_dir}/sf0.001"
     out = f"{scratch}/deletes"
     deleted = {r.slot_id for r in jobs.delete_cascade(spark, root, out).collect()}
