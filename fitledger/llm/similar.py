@@ -156,7 +156,8 @@ def _candidates(contents: DataFrame) -> DataFrame:
 def _classes(rows: DataFrame, contents: DataFrame, groups: DataFrame, similarity: float, shingle: int) -> DataFrame:
     """content, root, n_links for each candidate, by exact comparison within its group."""
     chosen = contents.join(groups, "content").select("h1", "h2", "content", "group", "size", "first_id")
-    texts = rows.join(chosen.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # Null is an id too: a text may have no other.
+    texts = rows.join(chosen.select("first_id").distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,10 +207,10 @@ def _classes(rows: DataFrame, contents: DataFrame, groups: DataFrame, similarity
 def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """`docs` with one document of each class of near-duplicates.
 
-    Rows that share a doc_id stay or go together: they stay if one of them does.
+    A document is known by its id and text together, so rows whose id is null or shared are judged
+    each by their own text.  Rows that repeat both are one document and stay or go together.
     """
-    found = find_similar(docs, doc_id=doc_id, text=text, **options)
-    gone = found.where(~F.col("kept")).select(F.col("doc_id").alias("_id")).distinct()
-    stay = found.where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    only_gone = gone.join(stay, "_id", "left_anti")
-    return docs.join(only_gone, F.col(doc_id).eqNullSafe(F.col("_id")), "left_anti")
+    row = F.xxhash64(doc_id, text)
+    found = find_similar(docs.select(row.alias("doc_id"), F.col(text).alias("text")), **options)
+    gone = found.groupBy(F.col("doc_id").alias("_gone")).agg(F.bool_or("kept").alias("_kept")).where("not _kept").select("_gone")
+    return docs.join(gone, row == F.col("_gone"), "left_anti")
