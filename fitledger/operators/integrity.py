@@ -10,6 +10,7 @@ partition).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,48 @@ def dangling(refs: DataFrame, keys: DataFrame, parts: Mapping[str, int]) -> Data
     return dealt.join(copies, ["target", "value", "part"], "left_anti").drop("part")
 
 
+def claims(df: DataFrame, table: str, key: str, required: Sequence[str] = (), unique: Sequence[Sequence[str]] = (),
+           refs: Mapping[str, str] | None = None) -> DataFrame:
+    """rule, name, space, value, by: all that the rows of `df` state about keys, from one scan.
+
+    A row claims its own key, each combination that must be unique, and each key it refers to
+    (`refs` maps a column to its target table); it also names its required columns that are NULL.
+    `space` is the table or constraint within which `value` is meant, and `by` the referring row.
+    """
+    own = as_text(F.col(key))
+
+    def claim(rule: str, column: str, space: str, value: Column, by: Column | None = None) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.lit(f"{table}.{column}").alias("name"), F.lit(space).alias("space"),
+                        value.alias("value"), (F.lit(None).cast("string") if by is None else by).alias("by"))
+
+    out = [claim("primary_key", key, table, own)]
+    out += [F.when(F.col(c).isNull(), claim("not_null", c, table, own)) for c in required]
+    for cols in unique:
+        name = ",".join(cols)
+        complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        out.append(F.when(complete, claim("unique", name, f"{table}.{name}", F.to_json(F.struct(*cols)))))
+    out += [F.when(F.col(c).isNotNull(), claim("foreign_key", c, target, as_text(F.col(c)), own)) for c, target in (refs or {}).items()]
+    return df.select(F.inline(F.array(*out))).where(F.col("rule").isNotNull())
+
+
+def broken_claims(stated: DataFrame) -> DataFrame:
+    """rule, name, n: violations of each rule among `claims`; rules without any do not appear.
+
+    Claims are counted before they meet, so a value that much of a table refers to is one row for
+    each rule by then.
+    """
+    each = stated.groupBy("space", "value", "rule", "name", "by").agg(F.count(F.lit(1)).alias("rows"))
+    counted = each.groupBy("space", "value", "rule", "name").agg(F.count(F.lit(1)).alias("referring"), F.sum("rows").alias("rows"))
+    met = counted.groupBy("space", "value").agg(F.bool_or(F.col("rule") == "primary_key").alias("known"),
+                                                F.collect_list(F.struct("rule", "name", "referring", "rows")).alias("claims"))
+    repeated = F.col("rows") > 1
+    broken = (F.when(F.col("rule") == "primary_key", F.col("value").isNull() | repeated)
+              .when(F.col("rule") == "unique", repeated)
+              .when(F.col("rule") == "foreign_key", ~F.col("known")).otherwise(True))
+    return (met.select("value", "known", F.inline("claims")).where(broken).groupBy("rule", "name")
+            .agg(F.sum(F.when(F.col("rule") == "foreign_key", F.col("referring")).otherwise(1)).alias("n")))
+
+
 def apply_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Add each defaulted column the batch omits; a column that is present keeps its NULLs."""
     missing = {c: F.lit(v) for c, v in defaults.items() if c not in df.columns}

@@ -90,22 +90,16 @@ def rules() -> list[tuple[str, str, str]]:
 
 
 def integrity_report(t: Tables) -> DataFrame:
-    """One row per declared rule with its number of violations (0 when clean)."""
-    pk = check_primary_key(t).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("primary_key").alias("rule"), "table_name", "n")
-    pk_names = {tbl: f"{tbl}.{key}" for tbl, key in schema.PRIMARY_KEYS.items()}
-    pk = pk.withColumn("constraint_name", F.element_at(F.create_map(*[
-        x for tbl, name in pk_names.items() for x in (F.lit(tbl), F.lit(name))]), F.col("table_name")))
-    uq = (check_unique(t).groupBy("constraint_name").agg(F.count(F.lit(1)).alias("n"))
-          .select(F.lit("unique").alias("rule"), F.split("constraint_name", r"\.")[0].alias("table_name"),
-                  "n", "constraint_name"))
-    nn = (check_not_null(t).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n"))
-          .select(F.lit("not_null").alias("rule"), "table_name", "n",
-                  F.concat_ws(".", "table_name", "column_name").alias("constraint_name")))
-    fk = (check_foreign_key(t).groupBy("child_table", "fk_column").agg(F.count(F.lit(1)).alias("n"))
-          .select(F.lit("foreign_key").alias("rule"), F.col("child_table").alias("table_name"), "n",
-                  F.concat_ws(".", "child_table", "fk_column").alias("constraint_name")))
-    found = _union([pk, uq, nn, fk]).select("rule", "constraint_name", "n")
+    """One row per declared rule with its number of violations (0 when clean).
+
+    Each table is read once for all its rules.
+    """
+    stated = _union([
+        ops.claims(t[table], table, key, [c for tbl, c in schema.NOT_NULLS if tbl == table],
+                   [cols for tbl, cols in schema.UNIQUES if tbl == table],
+                   {fk.column: fk.parent for fk in schema.FOREIGN_KEYS if fk.child == table})
+        for table, key in schema.PRIMARY_KEYS.items()])
+    found = ops.broken_claims(stated).withColumnRenamed("name", "constraint_name")
     catalog = t.spark.createDataFrame(rules(), "rule string, table_name string, constraint_name string")
     return (catalog.join(found, ["rule", "constraint_name"], "left")
             .select("rule", "table_name", "constraint_name",

@@ -29,6 +29,17 @@ def test_clean_data_has_no_violations(t):
     assert quality.integrity_report(t).count() == 35
 
 
+def test_report_counts_each_kind_of_violation(spark, t):
+    bad = add(t, spark, "client", [{"phone": "A", "age": 40}, {"phone": None, "age": 20}, {"phone": None, "country_name": "Nowhere"}])
+    bad = add(bad, spark, "country", [{"country_name": "Svalbard", "phone_code": "+47"}])
+    # The same dangling payment delivered twice is one violation of its reference and one of its key.
+    bad = add(bad, spark, "payment", [{"payment_id": 50, "client_phone": "Z"}] * 2 + [{"payment_id": 51, "client_phone": "Z"}])
+    found = quality.integrity_report(bad).where("n_violations > 0").collect()
+    assert {(r.rule, r.constraint_name): r.n_violations for r in found} == {
+        ("primary_key", "client.phone"): 2, ("not_null", "client.age"): 1, ("foreign_key", "client.country_name"): 1,
+        ("unique", "country.phone_code"): 1, ("primary_key", "payment.payment_id"): 1, ("foreign_key", "payment.client_phone"): 2}
+
+
 def test_duplicate_and_null_keys(spark, t):
     t2 = add(t, spark, "client", [{"phone": "A", "age": 40}, {"phone": None, "age": 20}])
     got = {(r.table_name, r.key_value, r.n_rows) for r in quality.check_primary_key(t2).collect()}

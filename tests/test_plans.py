@@ -95,3 +95,8 @@ def test_payments_shuffle_once_for_dedup_and_package_join(spark, data_dir):
     assert "SortMergeJoin" in plan
     assert not any("payment_id" in line.split("hashpartitioning(")[1].split(")")[0] for line in exchanges)
     assert len(on_package) == 2  # payments once, packages once
+
+
+def test_integrity_report_reads_each_table_once(spark, data_dir):
+    plan = plan_text(jobs.integrity_report(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan parquet") == 12
