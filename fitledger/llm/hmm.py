@@ -146,7 +146,7 @@ def _first_model(texts: list[np.ndarray], totals: np.ndarray) -> Model:
 def train(sequences: DataFrame, totals: np.ndarray, rounds: int = ROUNDS) -> Model:
     """Baum-Welch over `sequences` (binary column `classes`: 16-bit class numbers)."""
     sample = sequences.where(F.octet_length("classes") > 40).orderBy(F.xxhash64("classes")).limit(SEED_TEXTS)
-    model = _first_model([np.frombuffer(r[0], np.uint16)[:20_000] for r in sample.collect()], totals)
+    model = _first_model([np.frombuffer(r[0], np.uint16) for r in sample.collect()], totals)
     for _ in range(rounds):
         def count(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))]
@@ -199,7 +199,8 @@ def _head_count(vocabulary: DataFrame) -> int:
 def score_texts(docs: DataFrame, train_on: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of `docs`: doc_id, trained, n_tokens, n_known, train_tokens, base_score, score.
 
-    The model learns from the rows where `train_on` holds.  `score` is its log10 probability of
+    The model learns from the rows where `train_on` holds: all of them in every round of training,
+    and its states' first emissions from a sample of `SEED_TEXTS` whole texts at most.  `score` is its log10 probability of
     the text with its end; `base_score` is that of single words by add-one counts.  Null texts
     count as empty: an end alone.  Repeated rows are scored each; with no training rows every
     word is unknown and the states stay as they began.
