@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitledger.llm import chat, copies, hmm, language, leaks, lines, mixing, similar, toxicity, urls
+from fitledger.llm import chat, copies, hmm, language, leaks, lines, mixing, passages, periods, similar, toxicity, urls
 from fitledger.llm.urls import Rule
 
 URL_RULES = (Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
@@ -80,3 +80,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return similar.find_similar(read(spark, folder, "documents")).drop("row")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier document has too."""
+    out = passages.drop_repeated_passages(read(spark, folder, "documents").select("doc_id", "text"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def run_digest(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, and digests of all its runs and of the text without their repeats."""
+    out = periods.collapse_runs(docs.select("doc_id", "text"))
+    rank = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("less")))
+    lines_ = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    out = out.withColumns({"best": F.array_max(rank), "listed": F.array_join(lines_, "")})
+    length, period = F.col("best.length"), -F.col("best.less")
+    return out.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.back")).alias("start"), length.alias("length"),
+                      period.alias("period"), F.call_function("div", length * 1000, period).alias("exponent_milli"),
+                      F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
