@@ -4,7 +4,7 @@ Every run of a fixed number of words is a window with a Rabin-Karp hash.  The do
 hash are compared in Spark; windows that an earlier document has too are joined to maximal
 intervals of words, and those words are removed.
 
-Hashes are first compared within each block of about 16 MB of text, so that a passage which stands
+Hashes are first compared within each block of about 8 MB of text, so that a passage which stands
 in very many documents costs one entry a block and not one a document.  What is left is grouped by
 a second, independent hash into parts whose number grows with the text, which makes a false match
 among N windows about N / 2**86 likely for each window (with parts of four million).
@@ -23,11 +23,12 @@ from pyspark.sql import types as T
 from fitledger.llm.words import chunks, mix, utf8
 
 #: Bytes of text whose windows are compared before they are sent anywhere.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Bytes of text whose windows are compared in one part, on average.
 PART_BYTES = 16 << 20
 _NO_ID = np.iinfo(np.int64).max
-_ENTRY = "part long, hashes binary, counts binary, ids binary, keys binary, settled boolean"
+_PACKED = ["part", "hashes", "counts", "names"]
+_PACKED_SCHEMA = "part long, hashes binary, counts binary, names binary"
 
 
 class _Hasher:
@@ -87,25 +88,24 @@ def _later(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return order, ids[order] > np.repeat(least, np.diff(np.append(first, len(order))))
 
 
-def _entries(part, row, hashes, ids, keys, settled: bool) -> Iterator[tuple]:
-    """One record for each part: its hashes row by row, how many each row has, and the rows' ids and keys."""
+def _packed(part: np.ndarray, row: np.ndarray, hashes: np.ndarray, *names: np.ndarray) -> list[tuple]:
+    """One record for each part: its hashes row by row, how many each row has, and what the rows are called."""
     order = np.lexsort((row, part))
     part, row, hashes = part[order], row[order], hashes[order]
-    of_row = _segments(part, row)
-    counts = np.diff(np.append(of_row, len(row)))
-    of_part = _segments(part)
+    of_row, of_part = _segments(part, row), _segments(part)
+    counts = np.diff(np.append(of_row, len(row))).astype(np.int32)
+    called, out = np.stack(names, 1), []
     for a, b in zip(of_part, np.append(of_part[1:], len(part)), strict=True):
         x, y = np.searchsorted(of_row, [a, b])
-        rows = row[of_row[x:y]]
-        yield int(part[a]), hashes[a:b].tobytes(), counts[x:y].astype(np.int32).tobytes(), ids[rows].tobytes(), keys[rows].tobytes(), settled
+        out.append((int(part[a]), hashes[a:b].tobytes(), counts[x:y].tobytes(), called[row[of_row[x:y]]].tobytes()))
+    return out
 
 
-def _open(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """The hashes of some records with their ids and keys."""
-    def column(name, kind):
-        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    counts = column("counts", np.int32)
-    return column("hashes", np.uint64), np.repeat(column("ids", np.int64), counts), np.repeat(column("keys", np.int64), counts)
+def _unpacked(table: pa.Table, names: int) -> tuple[np.ndarray, ...]:
+    """The hashes of some records, and their rows' names beside each."""
+    hashes, counts, called = (np.frombuffer(b"".join(table[c].to_pylist()), kind)
+                              for c, kind in (("hashes", np.uint64), ("counts", np.int32), ("names", np.int64)))
+    return hashes, *np.repeat(called.reshape(-1, names), counts, axis=0).T
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -125,35 +125,49 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13, doc_id: str = "doc
     def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, two = _Hasher(1), _Hasher(2)
         for batch in batches:
-            for a, b in chunks(utf8(batch.column(2))[1], BLOCK_BYTES):
-                row, _, hashes, other = windows(split_words(batch.column(2)[a:b]), length, one, two)
+            offsets = utf8(batch.column(2))[1]
+            for a, b in chunks(offsets, BLOCK_BYTES):
+                found = []
+                for x, y in chunks(offsets[a:b + 1]):  # hashed in smaller pieces, which keeps the sums small
+                    row, _, *both = windows(split_words(batch.column(2)[a + x:a + y]), length, one, two)
+                    found.append((row + x, *both))
+                row, hashes, other = (np.concatenate(column) for column in zip(*found, strict=True))
                 ids = batch.column(0)[a:b].fill_null(_NO_ID).to_numpy(zero_copy_only=False)
                 keys = batch.column(1)[a:b].to_numpy()
                 order, later = _later(hashes, ids[row])
                 part, row, hashes = (other % parts)[order].astype(np.int64), row[order], hashes[order]
                 once = np.zeros(len(row), bool)
-                once[_segments(hashes, row)] = True  # a row's repeats of its own window
-                found = [e for settled, keep in ((True, later & once), (False, ~later & once)) if keep.any()
-                         for e in _entries(part[keep], row[keep], hashes[keep], ids, keys, settled)]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)],
-                                                     ["part", "hashes", "counts", "ids", "keys", "settled"])
+                once[_segments(hashes, keys[row])] = True  # a window that a row, or its copy, holds again
+                for settled, keep in ((True, later & once), (False, ~later & once)):
+                    if keep.any():
+                        found = _packed(part[keep], row[keep], hashes[keep], ids, keys)
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found, strict=True)), pa.array([settled] * len(found))],
+                                                         [*_PACKED, "settled"])
 
     def compare_part(table: pa.Table) -> pa.Table:
         settled = table["settled"].to_numpy()
-        hashes, ids, keys = _open(table.filter(pa.array(~settled)))
+        hashes, ids, keys = _unpacked(table.filter(pa.array(~settled)), 2)
         order, later = _later(hashes, ids)
-        known, _, owners = _open(table.filter(pa.array(settled)))
-        hashes = np.concatenate([hashes[order][later], known])
-        keys = np.concatenate([keys[order][later], owners])
+        known, _, owners = _unpacked(table.filter(pa.array(settled)), 2)
+        hashes, keys = np.concatenate([hashes[order][later], known]), np.concatenate([keys[order][later], owners])
+        order = np.lexsort((hashes, keys))
+        order = order[_segments(keys[order], hashes[order])]
+        called, row = np.unique(keys[order], return_inverse=True)
+        found = _packed((keys[order].view(np.uint64) % parts).astype(np.int64), row, hashes[order], called)
+        return pa.table(dict(zip(_PACKED, map(list, zip(*found, strict=True)), strict=True)) if found else {c: [] for c in _PACKED},
+                        schema=pa.schema([("part", pa.int64()), *((c, pa.binary()) for c in _PACKED[1:])]))
+
+    def gather(table: pa.Table) -> pa.Table:
+        hashes, keys = _unpacked(table, 1)
         order = np.argsort(keys, kind="stable")
         first = _segments(keys[order])
         bounds = pa.array(np.append(first, len(order)), pa.int32())
         return pa.table({"key": keys[order][first], "found": pa.ListArray.from_arrays(bounds, pa.array(hashes[order].view(np.int64)))})
 
     named = docs.select(F.col(doc_id).cast("long").alias("id"), key.alias("key"), F.col(text).cast("string").alias("text"))
-    found = named.mapInArrow(compare_blocks, _ENTRY).groupBy("part").applyInArrow(compare_part, "key long, found array<long>")
-    repeated = found.groupBy("key").agg(F.flatten(F.collect_list("found")).alias("found"))
+    compared = named.mapInArrow(compare_blocks, _PACKED_SCHEMA + ", settled boolean").groupBy("part").applyInArrow(compare_part, _PACKED_SCHEMA)
+    # The results come back sorted by document: one row for each that repeats something.
+    repeated = compared.groupBy("part").applyInArrow(gather, "key long, found array<long>")
     rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(repeated, "key", "left").drop("key")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
