@@ -14,11 +14,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitledger.plans import (clients, generate, ingest, models, packages, payments, quality, revenue,
-                             schedule, sessions)
-from fitledger.sources.snapshots import SnapshotStore
+from fitledger.plans import (clients, generate, ingest, matching, models, packages, payments, prepaid, quality, revenue,
+                             schedule, sessions, training, upkeep)
+from fitledger.sources.snapshots import SnapshotStore, TableSet
 from fitledger.sources.tables import Tables, conform
-from fitledger.sources.workdir import job_dir
+from fitledger.sources.workdir import ensure_checkpoint_dir, job_dir
 from fitledger.streaming import io as stream_io
 from fitledger.streaming import jobs as stream_jobs
 
@@ -67,6 +67,8 @@ sessions_beyond_package = _job(packages.sessions_beyond_package)
 unpaid_packages = _job(packages.unpaid_packages)
 time_to_first_session = _job(packages.time_to_first_session)
 package_sales_by_size = _job(packages.package_sales_by_size)
+deferred_revenue = _job(prepaid.deferred_revenue)
+client_package_renewal = _job(prepaid.client_package_renewal)
 
 # Schedules and bookings.
 trainer_workload = _job(schedule.trainer_workload)
@@ -76,6 +78,7 @@ overlapping_trainer_slots = _job(schedule.overlapping_trainer_slots)
 session_slot_mismatch = _job(schedule.session_slot_mismatch)
 cancellation_rate_by_client = _job(schedule.cancellation_rate_by_client)
 approx_top_booked_clients = _job(schedule.approx_top_booked_clients)
+offer_free_places = _job(matching.offer_free_places)
 
 # Clients and progress.
 client_inactivity = _job(clients.client_inactivity)
@@ -87,6 +90,8 @@ review_summary_by_trainer = _job(clients.review_summary_by_trainer)
 news_activity = _job(clients.news_activity)
 trainer_rating_trend = _job(clients.trainer_rating_trend)
 trainer_retention = _job(clients.trainer_retention)
+training_effect = _job(training.training_effect)
+body_measurements = _job(training.body_measurements)
 
 # Learned scores.
 payment_failure_model = _job(models.payment_failure_model)
@@ -139,6 +144,31 @@ def delete_set_null(spark: SparkSession, root: str, out: str | None = None) -> D
     return store.read("unassigned_clients")
 
 
+def reassign_clients(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Give clients without a working trainer a new one, spreading them evenly.
+
+    Writes a new client snapshot and returns the reassigned phones with their new trainers.
+    """
+    t = Tables(spark, root)
+    store = SnapshotStore(spark, out or job_dir(spark, "reassign_clients", root))
+    store.write(matching.reassign_clients(t), "reassigned_clients")
+    assigned = store.read("reassigned_clients")
+    store.write(matching.with_new_trainers(t, assigned), "client")
+    return assigned
+
+
+def erase_clients(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Erase inactive clients from every table; returns the rows deleted and unlinked in each."""
+    ensure_checkpoint_dir(spark)
+    return upkeep.erase_clients(Tables(spark, root), TableSet(spark, out or job_dir(spark, "erase_clients", root)))
+
+
+def repair_references(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Repair country names and phones that miss their parent row by case or white space only; returns the repairs."""
+    ensure_checkpoint_dir(spark)
+    return upkeep.repair_references(Tables(spark, root), TableSet(spark, out or job_dir(spark, "repair_references", root)))
+
+
 def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Curate the twelve raw tables with quarantine; returns rows read, accepted and quarantined."""
     return ingest.ingest(spark, root, out or job_dir(spark, "ingest_raw_tables", root))

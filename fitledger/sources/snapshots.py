@@ -99,6 +99,29 @@ class SnapshotStore:
         return path
 
 
+class TableSet:
+    """Several tables whose new versions readers see together or not at all.
+
+    Each change writes complete tables into a folder of its own; a pointer to that folder, itself
+    a one-row snapshot, is written last.  Until it is complete, readers get the tables before.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.pointer = SnapshotStore(spark, self.base)
+
+    def write(self, tables: dict[str, DataFrame]) -> None:
+        folder = f"{self.base}/tables-{uuid.uuid4().hex}"
+        for name, df in tables.items():
+            df.write.parquet(f"{folder}/{name}.parquet")
+        self.pointer.write(self.spark.createDataFrame([(folder,)], "folder string").coalesce(1), "current")
+
+    def folder(self) -> str | None:
+        """Where the latest complete tables are, as `<table>.parquet`; None before the first."""
+        return self.pointer.read("current").first()["folder"] if self.pointer.exists("current") else None
+
+
 def attempt_name(prefix: str, ident: str | int) -> str:
     """Folder name of one write attempt: `<prefix>=<ident>.<random>`.
 
