@@ -7,7 +7,7 @@ intervals of words, and those words are removed.
 Hashes are first compared within each block of about 8 MB of text, so that a passage which stands
 in very many documents costs one entry a block and not one a document.  What is left is grouped by
 a second, independent hash into parts whose number grows with the text, which makes a false match
-among N windows about N / 2**86 likely for each window (with parts of four million).
+among N windows about N / 2**86 likely for each window (with parts of a few million).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from fitledger.llm.words import chunks, mix, utf8
 #: Bytes of text whose windows are compared before they are sent anywhere.
 BLOCK_BYTES = 8 << 20
 #: Bytes of text whose windows are compared in one part, on average.
-PART_BYTES = 16 << 20
+PART_BYTES = 24 << 20
 _NO_ID = np.iinfo(np.int64).max
 _PACKED = ["part", "hashes", "counts", "names"]
 _PACKED_SCHEMA = "part long, hashes binary, counts binary, names binary"
@@ -90,6 +90,8 @@ def _later(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _packed(part: np.ndarray, row: np.ndarray, hashes: np.ndarray, *names: np.ndarray) -> list[tuple]:
     """One record for each part: its hashes row by row, how many each row has, and what the rows are called."""
+    if not len(part):
+        return []
     order = np.lexsort((row, part))
     part, row, hashes = part[order], row[order], hashes[order]
     of_row, of_part = _segments(part, row), _segments(part)
@@ -103,8 +105,12 @@ def _packed(part: np.ndarray, row: np.ndarray, hashes: np.ndarray, *names: np.nd
 
 def _unpacked(table: pa.Table, names: int) -> tuple[np.ndarray, ...]:
     """The hashes of some records, and their rows' names beside each."""
-    hashes, counts, called = (np.frombuffer(b"".join(table[c].to_pylist()), kind)
-                              for c, kind in (("hashes", np.uint64), ("counts", np.int32), ("names", np.int64)))
+    def column(name: str, kind: type) -> np.ndarray:  # without copying it
+        found = pa.concat_arrays([pa.array([], pa.binary()), *table[name].chunks])
+        bounds = np.frombuffer(found.buffers()[1], np.int32)[[found.offset, found.offset + len(found)]] if len(found) else (0, 0)
+        return np.frombuffer(found.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[1]].view(kind)
+
+    hashes, counts, called = column("hashes", np.uint64), column("counts", np.int32), column("names", np.int64)
     return hashes, *np.repeat(called.reshape(-1, names), counts, axis=0).T
 
 
@@ -139,8 +145,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13, doc_id: str = "doc
                 once = np.zeros(len(row), bool)
                 once[_segments(hashes, keys[row])] = True  # a window that a row, or its copy, holds again
                 for settled, keep in ((True, later & once), (False, ~later & once)):
-                    if keep.any():
-                        found = _packed(part[keep], row[keep], hashes[keep], ids, keys)
+                    if found := _packed(part[keep], row[keep], hashes[keep], ids, keys):
                         yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found, strict=True)), pa.array([settled] * len(found))],
                                                          [*_PACKED, "settled"])
 
