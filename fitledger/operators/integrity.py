@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def as_text(col: Column) -> Column:
@@ -72,46 +73,53 @@ def dangling(refs: DataFrame, keys: DataFrame, parts: Mapping[str, int]) -> Data
     return dealt.join(copies, ["target", "value", "part"], "left_anti").drop("part")
 
 
+def _typed(df: DataFrame, column: str) -> tuple[Column, Column]:
+    """A key as (number, text), of which one is NULL: integers are compared as such."""
+    number = isinstance(df.schema[column].dataType, T.IntegralType)
+    return (F.col(column).cast("bigint") if number else F.lit(None).cast("bigint"),
+            F.lit(None).cast("string") if number else F.col(column).cast("string"))
+
+
 def claims(df: DataFrame, table: str, key: str, required: Sequence[str] = (), unique: Sequence[Sequence[str]] = (),
-           refs: Mapping[str, str] | None = None) -> DataFrame:
-    """rule, name, space, value, by: all that the rows of `df` state about keys, from one scan.
+           refs: Mapping[str, tuple[str, int]] | None = None) -> DataFrame:
+    """space, role, number, text: all that the rows of `df` state about keys, from one scan.
 
-    A row claims its own key, each combination that must be unique, and each key it refers to
-    (`refs` maps a column to its target table); it also names its required columns that are NULL.
-    `space` is the table or constraint within which `value` is meant, and `by` the referring row.
+    In role 0 a row claims its own key, each combination that must be unique, and itself for each
+    required column that is NULL.  Each key that it refers to is a claim in the space of the target
+    table; `refs` maps a column to that table and to the role of such references, from 1 on.
     """
-    own = as_text(F.col(key))
-
-    def claim(rule: str, column: str, space: str, value: Column, by: Column | None = None) -> Column:
-        return F.struct(F.lit(rule).alias("rule"), F.lit(f"{table}.{column}").alias("name"), F.lit(space).alias("space"),
-                        value.alias("value"), (F.lit(None).cast("string") if by is None else by).alias("by"))
+    def claim(space: str, role: int, number: Column, text: Column) -> Column:
+        return F.struct(F.lit(space).alias("space"), F.lit(role).alias("role"), number.alias("number"), text.alias("text"))
 
-    out = [claim("primary_key", key, table, own)]
-    out += [F.when(F.col(c).isNull(), claim("not_null", c, table, own)) for c in required]
+    out = [claim(table, 0, *_typed(df, key))]
+    out += [F.when(F.col(c).isNull(), claim(f"{table}.{c} is null", 0, *_typed(df, key))) for c in required]
     for cols in unique:
-        name = ",".join(cols)
         complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        out.append(F.when(complete, claim("unique", name, f"{table}.{name}", F.to_json(F.struct(*cols)))))
-    out += [F.when(F.col(c).isNotNull(), claim("foreign_key", c, target, as_text(F.col(c)), own)) for c, target in (refs or {}).items()]
-    return df.select(F.inline(F.array(*out))).where(F.col("rule").isNotNull())
+        out.append(F.when(complete, claim(f"{table}.{','.join(cols)}", 0, F.lit(None).cast("bigint"), F.to_json(F.struct(*cols)))))
+    out += [F.when(F.col(c).isNotNull(), claim(target, role, *_typed(df, c))) for c, (target, role) in (refs or {}).items()]
+    return df.select(F.inline(F.array(*out))).where(F.col("space").isNotNull())
 
 
-def broken_claims(stated: DataFrame) -> DataFrame:
-    """rule, name, n: violations of each rule among `claims`; rules without any do not appear.
+def met_claims(stated: DataFrame, roles: int) -> DataFrame:
+    """space, role, number, text of the claims that break a rule; role 0 is a broken key or required column.
 
-    Claims are counted before they meet, so a value that much of a table refers to is one row for
-    each rule by then.
+    Claims are counted before they meet, so a value that much of a table refers to is one row by
+    then.  A reference is listed once for each missing value.
     """
-    each = stated.groupBy("space", "value", "rule", "name", "by").agg(F.count(F.lit(1)).alias("rows"))
-    counted = each.groupBy("space", "value", "rule", "name").agg(F.count(F.lit(1)).alias("referring"), F.sum("rows").alias("rows"))
-    met = counted.groupBy("space", "value").agg(F.bool_or(F.col("rule") == "primary_key").alias("known"),
-                                                F.collect_list(F.struct("rule", "name", "referring", "rows")).alias("claims"))
-    repeated = F.col("rows") > 1
-    broken = (F.when(F.col("rule") == "primary_key", F.col("value").isNull() | repeated)
-              .when(F.col("rule") == "unique", repeated)
-              .when(F.col("rule") == "foreign_key", ~F.col("known")).otherwise(True))
-    return (met.select("value", "known", F.inline("claims")).where(broken).groupBy("rule", "name")
-            .agg(F.sum(F.when(F.col("rule") == "foreign_key", F.col("referring")).otherwise(1)).alias("n")))
+    counts = [F.count(F.when(F.col("role") == i, 1)).alias(f"n{i}") for i in range(roles + 1)]
+    met = stated.groupBy("space", "number", "text").agg(*counts)
+    own = F.when(F.col("space").endswith(" is null"), True).otherwise(
+        (F.col("n0") > 1) | ((F.col("n0") > 0) & F.col("number").isNull() & F.col("text").isNull()))
+    broken = [F.when(own, 0)] + [F.when((F.col("n0") == 0) & (F.col(f"n{i}") > 0), i) for i in range(1, roles + 1)]
+    return met.select("space", F.explode(F.array_compact(F.array(*broken))).alias("role"), "number", "text")
+
+
+def referring(df: DataFrame, key: str, refs: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """space, role, number, text of each reference of `df`, and the row's own key as by_number, by_text."""
+    found = [F.when(F.col(c).isNotNull(), F.struct(F.lit(space).alias("space"), F.lit(role).alias("role"), *[
+        x.alias(n) for x, n in zip(_typed(df, c), ("number", "text"), strict=True)])) for c, (space, role) in refs.items()]
+    by = [x.alias(n) for x, n in zip(_typed(df, key), ("by_number", "by_text"), strict=True)]
+    return df.select(*by, F.inline(F.array(*found))).where(F.col("space").isNotNull())
 
 
 def apply_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

@@ -9,9 +9,9 @@ into coarse buckets (for example the calendar day of a timestamp):
    many tasks as it has buckets; the same window gives each row's position
    and its bucket's size;
 2. the edge row of every bucket (its last row for "previous", its first for
-   "next") is found by a max_by / min_by aggregation and windowed per group.
-   There is one such row per bucket, and the number of buckets is bounded by
-   the calendar, not by data volume;
+   "next") is found by a max_by / min_by aggregation over the same shuffled
+   rows and windowed per group.  There is one such row per bucket, and the
+   number of buckets is bounded by the calendar, not by data volume;
 3. rows at a bucket edge take their neighbour from the adjacent bucket's
    edge row, joined back on (group, bucket).
 
@@ -64,7 +64,7 @@ def neighbor_values(
     })
     gkeys = [_G, _GN]
     # One hash shuffle on (group, bucket) serves the de-duplication and the window.
-    keyed = base.repartition(*gkeys, _B)
+    dealt = keyed = base.repartition(*gkeys, _B)
     if distinct_on is not None:
         keyed = keyed.dropDuplicates([*gkeys, _B, distinct_on])
     part = Window.partitionBy(*gkeys, _B)
@@ -74,14 +74,14 @@ def neighbor_values(
     rows = rows.withColumns({prefix + v: step(F.col(v)).over(inner) for v in values})
 
     # The edge row a neighbouring bucket needs (last row for "prev", first for
-    # "next") comes from an aggregation with map-side partial results, so this
-    # branch shuffles about one row per bucket and task, not every row.  Within a
+    # "next").  It is taken from the shuffled rows, whole, so that both branches ask
+    # for one and the same shuffle and Spark computes the input once.  Within a
     # bucket the order values are all non-NULL or all NULL, so comparing
     # (order, tiebreak) structs follows the window's ordering.
     pick = F.max_by if prev else F.min_by
     rank = F.struct(F.col(order), F.col(tiebreak))
-    edges = base.groupBy(*gkeys, _B).agg(
-        *[pick(F.col(v), rank).alias("__e_" + v) for v in values])
+    edges = dealt.groupBy(*gkeys, _B).agg(pick(F.struct(*df.columns), rank).alias("__e")).select(
+        *gkeys, _B, *[F.col("__e").getField(v).alias("__e_" + v) for v in values])
     across = Window.partitionBy(*gkeys).orderBy(F.col(_B).asc())
     carried = edges.select(
         *gkeys, _B, *[step(F.col("__e_" + v)).over(across).alias("__c_" + v) for v in values]

@@ -92,14 +92,30 @@ def rules() -> list[tuple[str, str, str]]:
 def integrity_report(t: Tables) -> DataFrame:
     """One row per declared rule with its number of violations (0 when clean).
 
-    Each table is read once for all its rules.
+    Each table is read once for all its rules.  Rows with a reference to a missing key are counted
+    in a second pass over the referring columns, which keeps only the few that match.
     """
+    refs: dict[str, dict[str, tuple[str, int]]] = {}
+    names: list[tuple[str, int, str, str]] = [(tbl, 0, "primary_key", f"{tbl}.{key}") for tbl, key in schema.PRIMARY_KEYS.items()]
+    names += [(_unique_name(tbl, cols), 0, "unique", _unique_name(tbl, cols)) for tbl, cols in schema.UNIQUES]
+    names += [(f"{tbl}.{col} is null", 0, "not_null", f"{tbl}.{col}") for tbl, col in schema.NOT_NULLS]
+    for fk in schema.FOREIGN_KEYS:
+        role = 1 + sum(space == fk.parent for space, n, *_ in names if n > 0)
+        refs.setdefault(fk.child, {})[fk.column] = (fk.parent, role)
+        names.append((fk.parent, role, "foreign_key", f"{fk.child}.{fk.column}"))
     stated = _union([
         ops.claims(t[table], table, key, [c for tbl, c in schema.NOT_NULLS if tbl == table],
-                   [cols for tbl, cols in schema.UNIQUES if tbl == table],
-                   {fk.column: fk.parent for fk in schema.FOREIGN_KEYS if fk.child == table})
+                   [cols for tbl, cols in schema.UNIQUES if tbl == table], refs.get(table))
         for table, key in schema.PRIMARY_KEYS.items()])
-    found = ops.broken_claims(stated).withColumnRenamed("name", "constraint_name")
+    broken = ops.met_claims(stated, max(role for _, role, *_ in names))
+    # A key is a number or a text, so the other of both can be any value.
+    keys = [F.col("space"), F.col("role"), F.coalesce("number", F.lit(0)).alias("number"), F.coalesce("text", F.lit("")).alias("text")]
+    rows = _union([ops.referring(t[table], schema.PRIMARY_KEYS[table], columns) for table, columns in refs.items()])
+    missing = broken.where("role > 0").select(*keys)
+    orphans = rows.select(*keys, "by_number", "by_text").join(missing, ["space", "role", "number", "text"]).distinct()
+    counted = _union([broken.where("role = 0").select("space", "role"), orphans.select("space", "role")]).groupBy("space", "role").count()
+    called = t.spark.createDataFrame(names, "space string, role int, rule string, constraint_name string")
+    found = counted.join(called, ["space", "role"]).select("rule", "constraint_name", F.col("count").alias("n"))
     catalog = t.spark.createDataFrame(rules(), "rule string, table_name string, constraint_name string")
     return (catalog.join(found, ["rule", "constraint_name"], "left")
             .select("rule", "table_name", "constraint_name",

@@ -24,6 +24,13 @@ class SchemaError(ValueError):
     """A declared column is missing or holds a value its declared type cannot represent."""
 
 
+def _wider(kind: T.DataType) -> T.DataType | None:
+    """A type in which text keeps what `kind` may cut off; None if nothing can be lost."""
+    if isinstance(kind, T.DateType):
+        return T.TimestampNTZType()
+    return T.DecimalType(38, 18) if isinstance(kind, (T.DecimalType, T.IntegralType)) else None
+
+
 def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
     """Return `df` with exactly the declared columns of `table`, in order and type.
 
@@ -46,8 +53,10 @@ def conform(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
         tried = F.col(name).try_cast(target)
         if strict:
             bad = F.col(name).isNotNull() & tried.isNull()
-            if not isinstance(present[name], T.StringType):  # a cast that changes the value, such as 7.5 to 7
-                bad = bad | ~F.col(name).eqNullSafe(tried.cast(present[name]))
+            # A cast that changes the value, such as 7.5 to 7, 1.0051 to 1.01 or a time to its day.
+            wide = _wider(target) if isinstance(present[name], T.StringType) else present[name]
+            if wide is not None:
+                bad = bad | ~F.col(name).try_cast(wide).eqNullSafe(tried.cast(wide))
             msg = f"{table}.{name}: value does not fit declared type {target.simpleString()}"
             tried = F.when(bad, F.raise_error(F.lit(msg)).cast(target)).otherwise(tried)
         cols.append(tried.alias(name))

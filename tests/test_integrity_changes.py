@@ -78,6 +78,18 @@ def test_conform_rejects_values_that_do_not_fit(spark, t):
         conform(t.payment.drop("status"), "payment")
 
 
+def test_text_that_a_declared_type_would_change_is_refused(spark, t):
+    def prices(text: str):
+        return conform(t.prepaid_package.withColumns({"price_package": F.lit(text), "valid": F.lit("2025-01-02")}), "prepaid_package").collect()
+
+    assert {r.price_package for r in prices("1.00")} == {1} and {r.valid for r in prices("1e1")} == {dt.date(2025, 1, 2)}
+    for bad in ("1.0051", "x", "99999999999999.00"):
+        with pytest.raises(Exception, match="prepaid_package.price_package"):
+            prices(bad)
+    with pytest.raises(Exception, match="prepaid_package.valid"):
+        conform(t.prepaid_package.withColumn("valid", F.lit("2025-01-02 10:00:00")), "prepaid_package").collect()
+
+
 def test_defaults_only_fill_omitted_columns(spark, t):
     omitted = changes.apply_defaults(t.schedule_client.drop("status"), "schedule_client")
     assert {r.status for r in omitted.collect()} == {"Pending"}

@@ -13,7 +13,7 @@ import io
 
 import pytest
 
-from fitledger import jobs
+from fitledger import jobs, schema
 
 REPORTS = [
     "payment_amounts", "discount_impact", "revenue_by_country", "payment_history", "session_info",
@@ -97,6 +97,18 @@ def test_payments_shuffle_once_for_dedup_and_package_join(spark, data_dir):
     assert len(on_package) == 2  # payments once, packages once
 
 
-def test_integrity_report_reads_each_table_once(spark, data_dir):
-    plan = plan_text(jobs.integrity_report(spark, f"{data_dir}/sf0.001"))
-    assert plan.count("FileScan parquet") == 12
+def final_plan(df) -> str:
+    """The plan that adaptive execution ended with, where shuffles used twice are listed once."""
+    df.collect()
+    return plan_text(df).split("== Initial Plan ==")[0]
+
+
+def test_integrity_report_counts_each_table_once(spark, data_dir):
+    plan = final_plan(jobs.integrity_report(spark, f"{data_dir}/sf0.001"))
+    # All twelve for their counts; then those with references, for the rows behind missing keys.
+    assert plan.count("FileScan parquet") == 12 + len({fk.child for fk in schema.FOREIGN_KEYS})
+
+
+def test_next_session_joins_once(spark, data_dir):
+    plan = final_plan(jobs.next_session(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan parquet") == 4 and "ReusedExchange" in plan
