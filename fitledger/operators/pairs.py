@@ -5,7 +5,7 @@ many bookings and many packages).  Instead, each key k owns the block
 [offset_k, offset_k + left_k * right_k) of one global pair-index space.  Distinct
 indices are drawn from that space with an affine permutation, each index is
 located in its key's block by a bucketed range join, and the position inside
-the block names one left row and one right row by their rank within the key.
+the block names one left row and one right row by their number within the key.
 Only as many pairs as are sampled are ever built.
 """
 
@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitledger.operators.dense import dense_index, permuted_indices
+from fitledger.operators.dense import permuted_indices
+from fitledger.operators.numbered import nth_rows, offsets
 
 
 def whole(a: Column, b: Column | int) -> Column:
@@ -24,19 +25,11 @@ def whole(a: Column, b: Column | int) -> Column:
     return F.call_function("div", a, b if isinstance(b, Column) else F.lit(b))
 
 
-def _ranked(df: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Rows with `name` = 0-based rank within their key, by `order` (total within a key)."""
-    idx = dense_index(df, [F.col(key), *[F.col(c) if isinstance(c, str) else c for c in order]],
-                      "__g", start=0)
-    first = idx.groupBy(key).agg(F.min("__g").alias("__first"))
-    return idx.join(first, key).withColumn(name, F.col("__g") - F.col("__first")).drop("__g", "__first")
-
-
 def sample_matched_pairs(left: DataFrame, right: DataFrame, key: str, n: int, seed: int,
-                         left_order: Sequence[Column | str],
-                         right_order: Sequence[Column | str]) -> DataFrame:
+                         left_order: Sequence[str], right_order: Sequence[str]) -> DataFrame:
     """min(n, #pairs) distinct (left row, right row) pairs with equal non-NULL `key`.
 
+    `left_order` and `right_order` are columns that tell the rows of one key apart.
     Returns the left columns, the right columns (prefixed `r_` where names
     clash) and `k`, the draw number 1..m in random order.
     """
@@ -45,10 +38,7 @@ def sample_matched_pairs(left: DataFrame, right: DataFrame, key: str, n: int, se
     lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("__nl"))
     rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("__nr"))
     blocks = lc.join(rc, key).withColumn("__size", F.col("__nl") * F.col("__nr"))
-    blocks = dense_index(blocks, [key], "__i", start=0)
-    # Block offsets are a running sum over keys, computed from per-partition sums
-    # like dense_index rather than in one global window.
-    blocks = _prefix_sum(blocks, "__i", "__size", "__off")
+    blocks = offsets(blocks, key, "__size", "__off")
     total, keys = blocks.agg(F.coalesce(F.sum("__size"), F.lit(0)), F.count(F.lit(1))).first()
     if not total:
         return _empty(left, right, key)
@@ -61,29 +51,18 @@ def sample_matched_pairs(left: DataFrame, right: DataFrame, key: str, n: int, se
     located = (picks.join(spans, "__b")
                .where((F.col("p") >= F.col("__off")) & (F.col("p") < F.col("__off") + F.col("__size"))))
     q = F.col("p") - F.col("__off")
-    located = located.select(key, "k", whole(q, F.col("__nr")).alias("__li"),
-                             F.pmod(q, F.col("__nr")).alias("__ri"))
-    lr = _ranked(left, key, left_order, "__li")
-    rr = _ranked(right, key, right_order, "__ri")
+    located = located.select(key, "k", (whole(q, F.col("__nr")) + 1).alias("__li"),
+                             (F.pmod(q, F.col("__nr")) + 1).alias("__ri"))
+    lnames, rnames = ({c: f"__{side}{i}" for i, c in enumerate(order)} for side, order in (("l", left_order), ("r", right_order)))
+    lr = left.withColumnsRenamed(lnames)
+    rr = right.withColumnsRenamed(rnames)
+    found = nth_rows(lr, list(lnames.values()), located, "__li", group=key)
+    found = nth_rows(rr, list(rnames.values()), found, "__ri", group=key)
     clash = set(left.columns) & set(right.columns) - {key}
+    out = found.join(lr, [key, *lnames.values()]).withColumnsRenamed({v: c for c, v in lnames.items()})
     rr = rr.select(*[F.col(c).alias("r_" + c if c in clash else c) for c in rr.columns])
-    return located.join(lr, [key, "__li"]).join(rr, [key, "__ri"]).drop("__li", "__ri")
-
-
-def _prefix_sum(df: DataFrame, order: str, weight: str, name: str) -> DataFrame:
-    """Exclusive running sum of `weight` along the dense integer column `order`.
-
-    Per-partition totals (one row per partition) give each partition's start;
-    the running sum inside a partition is a window over that partition only.
-    """
-    tagged = df.withColumn("__pid", F.spark_partition_id())
-    totals = tagged.groupBy("__pid").agg(F.sum(weight).alias("__t"), F.min(order).alias("__lo"))
-    before = Window.orderBy("__lo").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("__pid", F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__start"))
-    inside = Window.partitionBy("__pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return (tagged.join(F.broadcast(starts), "__pid")
-            .withColumn(name, F.col("__start") + F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-            .drop("__pid", "__start"))
+    back = {v: "r_" + c if c in clash else c for c, v in rnames.items()}
+    return out.join(rr, [key, *rnames.values()]).withColumnsRenamed(back).drop("__li", "__ri")
 
 
 def _empty(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

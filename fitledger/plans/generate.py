@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fitledger import schema
 from fitledger.functions.draws import draw, order_hash, pick
 from fitledger.operators.dense import dense_index, permuted_indices, take_smallest
+from fitledger.operators.numbered import nth_rows
 from fitledger.operators.pairs import sample_matched_pairs, whole
 from fitledger.sources.tables import Tables, conform
 
@@ -44,9 +45,9 @@ def _max_id(df: DataFrame, col: str) -> int:
 
 
 def _indexed(df: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Rows numbered 1..count in key order (for drawing a random row by number)."""
-    idx = dense_index(df.select(key).where(F.col(key).isNotNull()).distinct(), [key], "__n")
-    return idx, _max_id(idx, "__n")
+    """The distinct values of `key` and their number, for drawing some by number."""
+    values = df.select(key).where(F.col(key).isNotNull()).distinct()
+    return values, values.count()
 
 
 def _draw_from(rows: DataFrame, key: str, count: int, seed: int, tag: str, by: F.Column,
@@ -54,8 +55,8 @@ def _draw_from(rows: DataFrame, key: str, count: int, seed: int, tag: str, by: F
     """Attach to each `target` row a value of `key` drawn uniformly from `rows`."""
     if count == 0:
         return target.withColumn(alias, F.lit(None).cast(rows.schema[key].dataType))
-    t2 = target.withColumn("__n", draw(seed, tag, by, 1, count))
-    return t2.join(rows.select("__n", F.col(key).alias(alias)), "__n", "left").drop("__n")
+    drawn = target.withColumn("__n", draw(seed, tag, by, 1, count))
+    return nth_rows(rows.select(F.col(key).alias(alias)), [alias], drawn, "__n").drop("__n")
 
 
 def _ts(as_of) -> F.Column:
@@ -181,8 +182,8 @@ def gen_pair_bookings(t: Tables, n: int = 50, seed: int = 42) -> DataFrame:
     picks = permuted_indices(t.spark, ns * nph, n, seed)
     pairs = picks.select("k", (whole(F.col("p"), nph) + 1).alias("__s"),
                          (F.pmod(F.col("p"), F.lit(nph)) + 1).alias("__c"))
-    pairs = (pairs.join(slots.withColumnRenamed("__n", "__s"), "__s")
-             .join(phones.select(F.col("__n").alias("__c"), F.col("phone").alias("client_phone")), "__c"))
+    pairs = nth_rows(slots, ["schedule_id"], pairs, "__s")
+    pairs = nth_rows(phones.withColumnRenamed("phone", "client_phone"), ["client_phone"], pairs, "__c")
     out = pairs.select(
         (F.lit(base) + F.col("k")).alias("slot_id"), "schedule_id", "client_phone",
         pick(BOOKING_STATUSES, draw(seed, "pair.status", [F.col("schedule_id"), F.col("client_phone")],
@@ -254,7 +255,7 @@ def gen_news(t: Tables, n: int = 20, seed: int = 42, as_of: dt.date = dt.date(20
         F.floor(c / (len(NEWS_SOURCES) * 2)).alias("__title"),
         F.floor(F.pmod(c, F.lit(len(NEWS_SOURCES) * 2)) / 2).alias("__source"),
         (F.pmod(c, F.lit(2)) + 1).alias("__offset"))
-    rows = rows.join(trainers, "__n")
+    rows = nth_rows(trainers, ["trainer_id"], rows, "__n")
     title = pick(NEWS_TITLES, F.col("__title"))
     sec = draw(seed, "news.second", [F.col("trainer_id"), F.col("__title"), F.col("__offset")], 0, 21_599)
     date_news = (_ts(as_of) - _days(F.col("__offset"))
@@ -307,9 +308,7 @@ def gen_payments(t: Tables, n: int = 50, seed: int = 42,
     picks = permuted_indices(t.spark, npk * nd, n, seed)
     rows = picks.select("k", (whole(F.col("p"), nd) + 1).alias("__p"),
                         (F.pmod(F.col("p"), F.lit(nd)) + 1).alias("__d"))
-    rows = (rows.join(packages.withColumnRenamed("__n", "__p"), "__p")
-            .join(pk, "package_id")
-            .join(discounts.withColumnRenamed("__n", "__d"), "__d"))
+    rows = nth_rows(discounts, ["discount_id"], nth_rows(packages, ["package_id"], rows, "__p"), "__d").join(pk, "package_id")
     key = [F.col("package_id"), F.col("discount_id")]
     out = rows.select(
         (F.lit(base) + F.col("k")).alias("payment_id"), "client_phone", "package_id", "discount_id",

@@ -12,6 +12,7 @@ from fitledger.operators.dense import dense_index, permuted_indices, take_smalle
 from fitledger.operators.graph import connected_components
 from fitledger.operators.intervals import overlapping_pairs
 from fitledger.operators.ordered import neighbor_values
+from fitledger.operators.numbered import nth_rows, offsets
 from fitledger.operators.pairs import sample_matched_pairs
 
 
@@ -125,3 +126,14 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.vertex: r.component for r in connected_components(df).collect()}
     assert got == want
+
+
+def test_every_number_names_another_row(spark):
+    rows = spark.createDataFrame([(g, i) for g, n in (("a", 500), ("b", 3), ("c", 1)) for i in range(n)], "g string, id long")
+    picks = rows.groupBy("g").count().selectExpr("g", "explode(sequence(1L, count + 2)) as n")
+    got = nth_rows(rows, ["id"], picks, "n", group="g").collect()
+    assert sorted((r.g, r.id) for r in got) == sorted(map(tuple, rows.collect()))
+    again = nth_rows(rows.repartition(7), ["id"], picks, "n", group="g").collect()
+    assert sorted(again) == sorted(got)
+    spans = sorted((r.at, r.id) for r in offsets(rows.where("g = 'a'"), "id", "id", "at").where("id > 0").collect())
+    assert [at for at, _ in spans] == [sum(size for _, size in spans[:i]) for i in range(len(spans))]
