@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitledger.plans import (clients, generate, ingest, matching, models, packages, payments, prepaid, quality, revenue,
-                             schedule, sessions, training, upkeep)
+from fitledger.plans import (clients, generate, ingest, matching, models, packages, payments, places, prepaid, quality,
+                             reconcile, revenue, schedule, sessions, training, upkeep)
 from fitledger.sources.snapshots import SnapshotStore, TableSet
 from fitledger.sources.tables import Tables, conform
 from fitledger.sources.workdir import ensure_checkpoint_dir, job_dir
@@ -79,6 +79,7 @@ session_slot_mismatch = _job(schedule.session_slot_mismatch)
 cancellation_rate_by_client = _job(schedule.cancellation_rate_by_client)
 approx_top_booked_clients = _job(schedule.approx_top_booked_clients)
 offer_free_places = _job(matching.offer_free_places)
+place_occupancy = _job(places.place_occupancy)
 
 # Clients and progress.
 client_inactivity = _job(clients.client_inactivity)
@@ -169,6 +170,13 @@ def repair_references(spark: SparkSession, root: str, out: str | None = None) ->
     return upkeep.repair_references(Tables(spark, root), TableSet(spark, out or job_dir(spark, "repair_references", root)))
 
 
+def reconcile_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What each payment should bring beside the money that moved; entries that fit none are written apart."""
+    # Money entries are no part of the input's id, so each run without `out` has a folder of its own.
+    folder = out or f"{job_dir(spark, 'reconcile_payments', root)}/{uuid.uuid4().hex}"
+    return reconcile.reconcile_payments(Tables(spark, root), SnapshotStore(spark, folder))
+
+
 def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Curate the twelve raw tables with quarantine; returns rows read, accepted and quarantined."""
     return ingest.ingest(spark, root, out or job_dir(spark, "ingest_raw_tables", root))

@@ -12,9 +12,9 @@ from fitledger import schema
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per business table under `root`."""
+    """A DuckDB connection with one view per business table under `root`, bank entries included."""
     con = duckdb.connect()
-    for table in schema.TABLE_ORDER:
+    for table in (*schema.TABLE_ORDER, "money_entry"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     return con
 

@@ -1,4 +1,4 @@
-"""Worked examples of the weigh-in, measurement, deferred revenue and renewal reports."""
+"""Worked examples of the weigh-in, measurement, place and money reports."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from frames import tables, ts
 from fitledger.operators.asof import next_mark
-from fitledger.plans import prepaid, training
+from fitledger.plans import places, prepaid, reconcile, training
+from fitledger.sources.snapshots import SnapshotStore
 
 day = dt.date.fromisoformat
 
@@ -78,3 +79,29 @@ def test_renewals(spark):
     # Package 2 has too few sessions to run out; 2 and 3 were bought on one day; 4 ended less than 14 days ago.
     assert got == {1: (day("2025-02-20"), 2, True), 2: (None, 3, None), 3: (day("2025-04-01"), 4, False), 4: (day("2025-12-31"), None, None)}
     assert prepaid.client_package_renewal(t).where(F.col("package_id") == 5).isEmpty()
+
+
+def test_people_at_a_place_over_midnight(spark):
+    slot = lambda i, place, start, end: {"schedule_id": i, "trainer_id": 1, "day": day(start[:10]), "location": place, "start_at": ts(start), "finish_at": ts(end)}
+    t = tables(spark, schedule_trainer=[
+        slot(1, "\u00a0Gym A ", "2025-01-01 22:00", "2025-01-02 01:00"), slot(2, "gym a", "2025-01-02 01:00", "2025-01-02 02:00"),
+        slot(3, "GYM A", "2025-01-01 23:00", "2025-01-01 23:30"), slot(4, "gym a", "2025-01-05 10:00", "2025-01-05 09:00"),
+        slot(5, " ", "2025-01-01 10:00", "2025-01-01 11:00"), slot(6, "gym a", "2025-01-03 10:00", "2025-01-03 11:00")],
+        schedule_client=[{"slot_id": i, "schedule_id": i, "client_phone": "A"} for i in range(1, 6)] * 2
+        + [{"slot_id": 9, "schedule_id": 3}, {"slot_id": 10, "schedule_id": 6, "status": "Cancelled"}])
+    got = [(r.place, r.from_at, r.to_at, r.people) for r in places.place_occupancy(t).orderBy("from_at").collect()]
+    assert got == [("gym a", ts("2025-01-01 22:00"), ts("2025-01-01 23:00"), 1), ("gym a", ts("2025-01-01 23:00"), ts("2025-01-01 23:30"), 3),
+                   ("gym a", ts("2025-01-01 23:30"), ts("2025-01-02 02:00"), 1)]
+
+
+def test_entries_find_their_payment_or_stay_visible(spark, scratch):
+    # Made-up bank references.
+    entries = [(1, 1, "30", None), (2, 1, "-10", "payment 2"), (3, None, "20", "PT0001, thanks"), (4, None, "5", "1 or 2"), (5, None, "7", "2 (invoice 777)"),
+               (6, None, "9", None), (7, 99, "11", "payment 1"), (8, None, None, "1"), (9, None, "3", "1 and 1"), (10, None, "1", "12345678901234567890123")]
+    df = spark.createDataFrame([(i, p, a and D(a), r) for i, p, a, r in entries + entries[:3]], "entry_id long, payment_id long, amount decimal(12,2), reference string")
+    t = tables(spark, prepaid_package=[{"package_id": 1, "price_package": D("100.10")}], discount=[{"discount_id": 1, "discount_value": D("5")}],
+               payment=2 * [{"payment_id": 1, "package_id": 1, "discount_id": 1, "status": "Completed"}] + [{"payment_id": 2, "package_id": 8}]).replace(money_entry=df)
+    store = SnapshotStore(spark, f"{scratch}/reconcile")
+    got = {r.payment_id: (r.due, r.received, r.refunded, r.open_amount) for r in reconcile.reconcile_payments(t, store).collect()}
+    assert got == {1: (D("95.10"), D("53.00"), D("10.00"), D("42.10")), 2: (None, D("7.00"), D("0.00"), None)}
+    assert {r.entry_id for r in store.read("unmatched_entries").collect()} == {4, 6, 7, 10}
