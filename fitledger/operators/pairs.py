@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fitledger.operators.dense import permuted_indices
 from fitledger.operators.numbered import nth_rows, offsets
+from fitledger.sources.workdir import ensure_checkpoint_dir
 
 
 def whole(a: Column, b: Column | int) -> Column:
@@ -33,6 +34,7 @@ def sample_matched_pairs(left: DataFrame, right: DataFrame, key: str, n: int, se
     Returns the left columns, the right columns (prefixed `r_` where names
     clash) and `k`, the draw number 1..m in random order.
     """
+    ensure_checkpoint_dir(left.sparkSession)
     left = left.where(F.col(key).isNotNull())
     right = right.where(F.col(key).isNotNull())
     lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("__nl"))
@@ -52,11 +54,11 @@ def sample_matched_pairs(left: DataFrame, right: DataFrame, key: str, n: int, se
                .where((F.col("p") >= F.col("__off")) & (F.col("p") < F.col("__off") + F.col("__size"))))
     q = F.col("p") - F.col("__off")
     located = located.select(key, "k", (whole(q, F.col("__nr")) + 1).alias("__li"),
-                             (F.pmod(q, F.col("__nr")) + 1).alias("__ri"))
+                             (F.pmod(q, F.col("__nr")) + 1).alias("__ri")).checkpoint()  # used several times below
     lnames, rnames = ({c: f"__{side}{i}" for i, c in enumerate(order)} for side, order in (("l", left_order), ("r", right_order)))
     lr = left.withColumnsRenamed(lnames)
     rr = right.withColumnsRenamed(rnames)
-    found = nth_rows(lr, list(lnames.values()), located, "__li", group=key)
+    found = nth_rows(lr, list(lnames.values()), located, "__li", group=key).checkpoint()
     found = nth_rows(rr, list(rnames.values()), found, "__ri", group=key)
     clash = set(left.columns) & set(right.columns) - {key}
     out = found.join(lr, [key, *lnames.values()]).withColumnsRenamed({v: c for c, v in lnames.items()})
