@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitledger.llm.lines import WHITE_SPACE
-from fitledger.llm.store import hot_join, new_folder, stored
+from fitledger.llm.store import hot_join, new_folder, stored, unpacked
 
 
 def without_white_space(text: Column) -> Column:
@@ -66,7 +66,8 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, fi
 
     # The smallest and the largest text of a digest are equal exactly if all its texts are.
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), plain.alias("plain"), digest(plain).alias("digest"))
-    unequal = stored(hot_join(texts.select("plain", "digest"), hits, ["digest"], "plain", "left_semi")
+    # Copies are dealt out by their ids, so a task sends on only its own smallest and largest.
+    unequal = stored(hot_join(texts.select("doc_id", "plain", "digest"), hits, ["digest"], "doc_id", "left_semi")
                      .groupBy("digest").agg(F.min("plain").alias("least"), F.max("plain").alias("most"))
                      .where(F.col("least") != F.col("most")).select("digest"), "unequal-texts")
     marked = hot_join(arrived, state, ["digest"], "place")
@@ -94,10 +95,13 @@ def _resolved(marked: DataFrame, texts: DataFrame, unequal: DataFrame) -> DataFr
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with one row for each different text."""
+    """`docs` with one row for each different text.
+
+    Rows meet the one that stays by digest, id and length together, so copies of a text don't share a task.
+    """
     stay = find_copies(docs, doc_id=doc_id, text=text).where("kept").select(
-        F.col("digest").alias("_digest"), F.col("doc_id").alias("_id"), F.col("n_chars").alias("_n"))
-    plain = without_white_space(F.col(text))
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.char_length(F.coalesce(F.col(text), F.lit(""))) == F.col("_n"))
-    rows = docs.withColumn("_digest", sha256(plain)).join(stay, "_digest").where(same)
-    return rows.dropDuplicates(["_digest"]).select(*docs.columns)
+        F.col("digest").alias("kept_digest"), F.col("doc_id").alias("kept_id"), F.col("n_chars").alias("kept_chars"))
+    rows = docs.select(F.struct("*").alias("row"), sha256(without_white_space(F.col(text))).alias("digest"), F.col(doc_id).alias("id"),
+                       F.char_length(F.coalesce(F.col(text), F.lit(""))).cast("long").alias("chars"))
+    same = (F.col("digest") == F.col("kept_digest")) & F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("chars") == F.col("kept_chars"))
+    return rows.join(stay, same).dropDuplicates(["digest"]).select(*unpacked(docs))

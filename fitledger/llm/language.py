@@ -8,6 +8,7 @@ needs the fewest phrases for the text's letters wins.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitledger.llm.store import unpacked
 from fitledger.llm.words import chunks, utf8
 
-#: The labelled sample: so many documents of each language, so many characters from the middle of
-#: each, and so many letters in all.  A suffix automaton has under twice as many states as letters.
-SAMPLE_DOCS = 24
-SAMPLE_CHARS = 1_000
+#: Letters and word borders from which a language is learnt, at most.  A suffix automaton has under
+#: twice as many states, and their numbers leave one bit of 16 free.
 SAMPLE_LETTERS = 16_000
 #: Letters are numbered by frequency; the rarer ones share the last numbers.
 _OWN, _CODES, _PAD = 46, 64, 63
-#: A text is parsed in pieces of this many letters, all at once; a phrase ends where a piece does.
+#: A text is parsed in pieces of this many letters, all at once; then phrases are carried over their ends.
 _PIECE = 256
 _NEW = np.uint16(1 << 15)
 
@@ -96,7 +96,11 @@ def encode(texts: list[str], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def count_phrases(codes: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Phrases that each text needs."""
+    """Phrases that each text needs.
+
+    All pieces are first read as if a phrase began with them.  Then each is read again from where the one
+    before it really ended, until both readings are in the same state; from there on they agree.
+    """
     lengths = np.diff(offsets)
     pieces = -(-lengths // _PIECE)
     first = np.concatenate([[0], np.cumsum(pieces)])
@@ -104,39 +108,64 @@ def count_phrases(codes: np.ndarray, offsets: np.ndarray, table: np.ndarray) ->
     at = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
     grid[at % _PIECE, np.repeat(first[:-1], lengths) + at // _PIECE] = codes
     state = np.zeros(first[-1], np.int64)
-    phrases = np.zeros(first[-1] + 1, np.int64)
-    for column in grid:
-        to = table[state * _CODES + column]
-        phrases[:-1] += to >> 15
+    path = np.empty(grid.shape, np.uint16)
+    for column, to in zip(grid, path, strict=True):
+        to[:] = table[state * _CODES + column]
         state = (to & ~_NEW).astype(np.int64)
-    phrases[:-1] += 1  # the last phrase of each piece
-    sums = np.concatenate([[0], np.cumsum(phrases)])
-    return sums[first[1:]] - sums[first[:-1]]
-
-
-def _references(docs: DataFrame) -> dict[str, str]:
-    order = Window.partitionBy("lang").orderBy("hash")
-    rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
-    chosen = rows.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_DOCS)
-    middle = F.greatest(F.lit(1), F.floor((F.char_length("text") - SAMPLE_CHARS) / 2)).cast("int")
-    # At most SAMPLE_DOCS short rows for each language.
-    sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "rank", F.substring("text", middle, F.lit(SAMPLE_CHARS)).alias("text"))
+    inner = np.ones(first[-1] + 1, bool)  # pieces that go on with a text
+    inner[first] = False
+    again = np.flatnonzero(inner)
+    while len(again):
+        state = (path[-1, again - 1] & ~_NEW).astype(np.int64)
+        for column, old in zip(grid, path, strict=True):
+            to = table[state * _CODES + column[again]]
+            differs = ((to ^ old[again]) & ~_NEW) > 0
+            old[again] = to
+            again, state = again[differs], (to[differs] & ~_NEW).astype(np.int64)
+            if not len(again):
+                break
+        again = again[inner[again + 1]] + 1  # these ended elsewhere than before
+    sums = np.concatenate([[0], np.cumsum((path >> 15).sum(0, dtype=np.int64))])
+    return sums[first[1:]] - sums[first[:-1]] + (lengths > 0)
+
+
+def _references(docs: DataFrame, sample_docs: int, letters: int) -> dict[str, list[str]]:
+    """Whole texts of each language: those of up to an eighth of `letters` by chance, then longer ones by length."""
+    size = F.char_length("text")
+    order = Window.partitionBy("lang").orderBy(F.greatest("size", F.lit(letters // 8)), "hash")
+    rows = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (size <= letters))
+            .withColumn("hash", F.xxhash64("text")))
+    chosen = rows.select("lang", "hash", size.alias("size")).distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_docs)
+    # At most `sample_docs` numbers for each language, and as many texts.
+    sample = rows.join(F.broadcast(chosen.drop("size")), ["lang", "hash"]).select("lang", "rank", "text").distinct()
     texts: dict[str, list[str]] = {}
-    for lang, _, text in sorted(sample.distinct().collect()):
+    for lang, _, text in sorted(sample.collect()):
         texts.setdefault(lang, []).append(text)
-    return {lang: "\n".join(parts) for lang, parts in sorted(texts.items())}
+    return texts
+
+
+def _learn(texts: list[str], codes: np.ndarray) -> np.ndarray:
+    """The automaton of as many whole texts as `SAMPLE_LETTERS` have room for."""
+    found = np.zeros(0, np.uint8)
+    for text in texts:
+        more = encode([text + "\n"], codes)[0]
+        if len(found) + len(more) <= SAMPLE_LETTERS:
+            found = np.concatenate([found, more])
+    return automaton(found.tolist())
 
 
-def identify(docs: DataFrame, train_on: Column, lang: str = "lang", text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, train_on: Column, lang: str = "lang", text: str = "text", sample_docs: int = 24) -> DataFrame:
     """`docs` with lang_pred and score (0 to 1: how many fewer phrases than the next language).
 
-    A bounded sample of the rows where `train_on` holds and `lang` is not null makes the automata;
-    a prediction sees nothing but its text.  A text without letters (null, empty) is `und` with
-    score 0, as is every text when nothing is labelled.  Ties go to the first language by name.
+    Languages are learnt from rows where `train_on` holds and `lang` is not null: from at most
+    `sample_docs` whole texts of each, with `SAMPLE_LETTERS` letters together.  A language that has only
+    longer texts isn't learnt.  Every text is then read whole, however long, and a prediction sees
+    nothing else.  A text without letters (null, empty) is `und` with score 0, as is every text when
+    nothing is labelled.  Ties go to the first language by name.  Columns named as results are replaced.
     """
-    references = _references(docs.where(train_on).select(F.col(lang).alias("lang"), F.col(text).alias("text")))
-    codes = letter_codes("".join(references.values()))
-    tables = [automaton(encode([t], codes)[0][:SAMPLE_LETTERS].tolist()) for t in references.values()]
+    references = _references(docs.where(train_on).select(F.col(lang).alias("lang"), F.col(text).alias("text")), sample_docs, SAMPLE_LETTERS - 1)
+    codes = letter_codes("".join(t for texts in references.values() for t in texts))
+    tables = [_learn(texts, codes) for texts in references.values()]
     shared = docs.sparkSession.sparkContext.broadcast((codes, tables))
     names = np.array([*references, "und"], object)
 
@@ -155,5 +184,16 @@ def identify(docs: DataFrame, train_on: Column, lang: str = "lang", text: str =
                                           ["lang_pred", "score"])
 
     guess = F.arrow_udf(predict, "lang_pred string, score double")
-    return docs.withColumn("_guess", guess(F.col(text))).withColumns(
-        {"lang_pred": F.col("_guess.lang_pred"), "score": F.col("_guess.score")}).drop("_guess")
+    guessed = docs.select(F.struct("*").alias("row"), guess(F.col(text)).alias("guess"))
+    return guessed.select(*unpacked(docs, without={"lang_pred", "score"}), "guess.lang_pred", "guess.score")
+
+
+def keep_languages(docs: DataFrame, languages: Collection[str] | None = None, least_score: float = 0.0,
+                   lang: str = "lang", text: str = "text") -> DataFrame:
+    """`docs` in one of `languages` (None: in any that can be told), told apart with `least_score` or more.
+
+    Judged by text alone: a wrong label saves no document.  Texts without letters go.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    wanted = F.col("lang_pred") != "und" if languages is None else F.col("lang_pred").isin(*languages)
+    return identify(rows, F.lit(True)).where(wanted & (F.col("score") >= least_score)).select(*unpacked(docs))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitledger.llm.store import hot_join
+from fitledger.llm.store import hot_join, unpacked
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -38,9 +38,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1,
                         F.posexplode(F.split(body, "\n", -1)).alias("_at", "_line"))
     key = ascii_lower(F.btrim("_line", F.lit(WHITE_SPACE)))
     lines = (lines.withColumn("_key", key)
-             .select("_id", "_k1", "_k2", "_at", F.xxhash64("_key").alias("_h1"),
-                     F.xxhash64(F.lit(1), "_key").alias("_h2"),
-                     (F.char_length("_key") >= min_length).alias("_long")))
+             .withColumn("_long", F.char_length("_key") >= min_length)
+             # A line too short to be dropped needs no partner: its own place spreads it over all tasks.
+             .select("_id", "_k1", "_k2", "_at", "_long",
+                     F.when(F.col("_long"), F.xxhash64("_key")).otherwise(F.xxhash64("_k1", "_at")).alias("_h1"),
+                     F.when(F.col("_long"), F.xxhash64(F.lit(1), "_key")).otherwise(F.xxhash64("_k2", "_at")).alias("_h2")))
     shared = (lines.where("_long").select("_h1", "_h2", "_id").distinct()
               .groupBy("_h1", "_h2").count().where(F.col("count") >= min_docs)
               .select("_h1", "_h2", F.lit(True).alias("_shared")))
@@ -49,10 +51,12 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1,
              .agg(F.sort_array(F.collect_set(F.struct("_at", (F.col("_long") & F.col("_shared").isNotNull())
                                                        .alias("drop")))).getField("drop").alias("_drop"))
              .where(F.array_contains("_drop", True)))
-    kept = F.array_join(F.zip_with(F.split(body, "\n", -1), "_drop",
+    rows = docs.select(F.struct("*").alias("_row"), body.alias("_body"), keys[0].alias("_k1"), keys[1].alias("_k2"))
+    whole = F.split("_body", "\n", -1)
+    kept = F.array_join(F.zip_with(whole, "_drop",
                                    lambda line, drop: F.when(~drop, line)), "\n")
-    out = docs.withColumns({"_k1": keys[0], "_k2": keys[1]}).join(flags, ["_k1", "_k2"], "left")
-    return out.select(*[docs[c] for c in docs.columns if c not in ("kept_text", "n_lines", "n_dropped")],
-                      F.when(F.col("_drop").isNull(), body).otherwise(kept).alias("kept_text"),
-                      F.size(F.split(body, "\n", -1)).cast("long").alias("n_lines"),
+    out = rows.join(flags, ["_k1", "_k2"], "left")
+    return out.select(*unpacked(docs, "_row", {"kept_text", "n_lines", "n_dropped"}),
+                      F.when(F.col("_drop").isNull(), F.col("_body")).otherwise(kept).alias("kept_text"),
+                      F.size(whole).cast("long").alias("n_lines"),
                       F.coalesce(F.size(F.filter("_drop", lambda x: x)), F.lit(0)).cast("long").alias("n_dropped"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitledger.llm.store import hot_join, stored
+from fitledger.llm.store import hot_join, stored, without_keys
 from fitledger.llm.words import Words, chunks, mix, utf8
 from fitledger.operators.graph import connected_components
 
@@ -212,5 +212,5 @@ def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **
     """
     row = F.xxhash64(doc_id, text)
     found = find_similar(docs.select(row.alias("doc_id"), F.col(text).alias("text")), **options)
-    gone = found.groupBy(F.col("doc_id").alias("_gone")).agg(F.bool_or("kept").alias("_kept")).where("not _kept").select("_gone")
-    return docs.join(gone, row == F.col("_gone"), "left_anti")
+    gone = found.groupBy("doc_id").agg(F.bool_or("kept").alias("stays")).where("not stays").select("doc_id")
+    return without_keys(docs, row, gone)

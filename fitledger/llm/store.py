@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitledger.sources.workdir import shared_dir
@@ -26,6 +28,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unpacked(docs: DataFrame, row: str = "row", without: Collection[str] = ()) -> list[Column]:
+    """The columns of `docs` from a struct of its rows, but for those whose names the result needs.
+
+    Operators carry whole rows in one struct, so that no column of the caller's meets one of theirs.
+    """
+    return [F.col(row).getField(c).alias(c) for c in docs.columns if c.lower() not in without]
+
+
+def without_keys(docs: DataFrame, key: Column, gone: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `key` is not in the only column of `gone`."""
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(gone.toDF("key"), "key", "left_anti").select(*unpacked(docs))
+
+
 def hot_join(rows: DataFrame, lookup: DataFrame, on: list[str], spread: str, how: str = "left") -> DataFrame:
     """Join `rows` to a `lookup` that has one row per key, when a key may hold many of the rows.
 
