@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitledger.plans import (clients, generate, ingest, matching, models, packages, payments, places, prepaid, quality,
-                             reconcile, revenue, schedule, sessions, training, upkeep)
+from fitledger.plans import (clients, generate, ingest, matching, models, packages, payments, places, planning, prepaid,
+                             quality, reconcile, revenue, schedule, sessions, training, upkeep)
 from fitledger.sources.snapshots import SnapshotStore, TableSet
 from fitledger.sources.tables import Tables, conform
 from fitledger.sources.workdir import ensure_checkpoint_dir, job_dir
@@ -69,6 +69,7 @@ time_to_first_session = _job(packages.time_to_first_session)
 package_sales_by_size = _job(packages.package_sales_by_size)
 deferred_revenue = _job(prepaid.deferred_revenue)
 client_package_renewal = _job(prepaid.client_package_renewal)
+allocate_sessions = _job(prepaid.allocate_sessions)
 
 # Schedules and bookings.
 trainer_workload = _job(schedule.trainer_workload)
@@ -80,6 +81,8 @@ cancellation_rate_by_client = _job(schedule.cancellation_rate_by_client)
 approx_top_booked_clients = _job(schedule.approx_top_booked_clients)
 offer_free_places = _job(matching.offer_free_places)
 place_occupancy = _job(places.place_occupancy)
+conflict_free_timetable = _job(planning.conflict_free_timetable)
+booking_forecast = _job(planning.booking_forecast)
 
 # Clients and progress.
 client_inactivity = _job(clients.client_inactivity)

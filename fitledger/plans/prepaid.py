@@ -1,4 +1,4 @@
-"""Money and time left in prepaid packages: deferred revenue by month, and renewals."""
+"""Money and time left in prepaid packages: deferred revenue by month, renewals, and which package pays for a session."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from fitledger.functions import money
 from fitledger.functions.sqltext import round_ratio
+from fitledger.operators.matching import match_by_deadline
 from fitledger.operators.ordered import neighbor_values
 from fitledger.plans.packages import USED
 from fitledger.plans.payments import COMPLETED_PAYMENTS_SQL, completed_payments
 from fitledger.sources.tables import Tables
+from fitledger.sources.workdir import ensure_checkpoint_dir
 
 
 def _session_days(t: Tables, *statuses: str) -> DataFrame:
@@ -79,6 +81,29 @@ def client_package_renewal(t: Tables, as_of: dt.date = dt.date(2026, 1, 1), days
     return both.select("package_id", "client_phone", "bought_on", "ended_on", "next_package_id", "next_bought_on", renewed.cast("boolean").alias("renewed"))
 
 
+def allocate_sessions(t: Tables) -> DataFrame:
+    """session_id, client_phone, day, package_id: the package of the client that pays for each session, if one can.
+
+    Sessions are served by day, then id, each from the package that expires first, which leaves as
+    few unpaid as any allocation can.  Every session that a package has left asks for one to pay, up
+    to its last valid day, so the queue is matched by number and no client is a single task.  A
+    package asks for no more sessions than its owner has.
+    """
+    ensure_checkpoint_dir(t.schedule_client.sparkSession)
+    booked = t.schedule_client.where("client_phone is not null").dropDuplicates(["slot_id"]).select("slot_id", "client_phone")
+    sessions = (t.training_session.where(F.col("status").isin(*USED)).select("session_id", "slot_id", "schedule_id")
+                .join(booked, "slot_id").join(t.schedule_trainer.select("schedule_id", "day"), "schedule_id")
+                .select("session_id", "client_phone", "day").checkpoint())
+    wanted = sessions.groupBy("client_phone").agg(F.count(F.lit(1)).alias("wanted"))
+    never = 2**31 - 1  # later than any date
+    left = (t.prepaid_package.where("number_sessions >= 1").join(wanted, "client_phone")
+            .select("client_phone", "package_id", F.coalesce(F.unix_date("valid"), F.lit(never)).alias("until"),
+                    F.explode(F.sequence(F.lit(1), F.least("number_sessions", "wanted").cast("int"))).alias("nth")))
+    paid = match_by_deadline(left, sessions.select("client_phone", "session_id", F.unix_date("day").alias("on")),
+                             "client_phone", "until", "on", "package_id", ["session_id"])
+    return sessions.join(paid.select("session_id", "package_id"), "session_id", "left")
+
+
 # Reference SQL (DuckDB), which states each package's balance at every month end.
 DEFERRED_REVENUE_SQL = f"""
 WITH pay AS (SELECT package_id, date_payment, net_amount FROM ({COMPLETED_PAYMENTS_SQL}) c
