@@ -2,8 +2,8 @@
 
 Each text's set of word shingles gets a MinHash signature.  The forest has `TREES` prefix tries of
 signatures; texts under one node are candidates.  Matching starts with whole signatures and takes
-shorter and shorter prefixes, until a pair at the least similarity is found with the target
-probability.  Candidates that hang together are then compared exactly, on their full sets.
+shorter and shorter prefixes, until enough of the neighbours at the least similarity are found.  That
+recall is measured on neighbours made for a sample of the corpus's own texts.  Candidates that hang together are then compared exactly, on their full sets.
 
 Texts with the same words are one content, compared once.  Large groups are compared block by
 block, so a group is never in one task, and only counts and class members leave a block, not pairs.
@@ -11,6 +11,7 @@ block, so a group is never in one task, and only counts and class members leave
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitledger.llm.store import hot_join, stored, without_keys
+from fitledger.llm.store import hot_join, stored, text_sample, without_keys
 from fitledger.llm.words import Words, chunks, mix, utf8
 from fitledger.operators.graph import connected_components
 
 TREES = 16
 DEPTH = 8
 RECALL = 0.995
+#: Texts on which recall is measured, about, and neighbours made for each.
+SAMPLE, NEIGHBOURS = 400, 16
 #: Contents of a group that meet in one task.
 BLOCK = 400
 
@@ -39,8 +42,8 @@ def prefix_length(similarity: float, recall: float = RECALL) -> int:
     return length
 
 
-def signatures(shingles: np.ndarray, offsets: np.ndarray, prefix: int) -> np.ndarray:
-    """The node of each text in each tree, at depth `prefix`."""
+def minima(shingles: np.ndarray, offsets: np.ndarray, prefix: int) -> np.ndarray:
+    """The first `prefix` values of each text's signature in each tree."""
     wanted = (np.arange(TREES)[:, None] * DEPTH + np.arange(prefix)).ravel()
     factor, shift = _SEEDS[0, wanted], _SEEDS[1, wanted]
     small = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -49,12 +52,58 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, prefix: int) -> np.nda
         for a in range(offsets[row], offsets[row + 1], 4096):
             part = small[a:min(a + 4096, offsets[row + 1]), None]
             np.minimum(least[row], (part * factor + shift).min(0), out=least[row])
+    return least.reshape(len(least), TREES, prefix)
+
+
+def signatures(shingles: np.ndarray, offsets: np.ndarray, prefix: int) -> np.ndarray:
+    """The node of each text in each tree, at depth `prefix`."""
+    least = minima(shingles, offsets, prefix)
     nodes = np.zeros((len(least), TREES), np.uint64)
     for i in range(prefix):
-        nodes = mix(nodes + least.reshape(len(least), TREES, prefix)[:, :, i])
+        nodes = mix(nodes + least[:, :, i])
     return nodes
 
 
+def shared_depths(shingles: np.ndarray, similarity: float) -> list[int]:
+    """How deep a set of shingles shares a node with each of some made neighbours, whose similarity is just enough.
+
+    A neighbour lacks some of the shingles.  Sets too small for one near the least similarity give none.
+    """
+    found = np.unique(shingles)
+    lost = int(len(found) * (1 - similarity) + 1e-9)
+    if not lost or 1 - lost / len(found) > similarity + 0.02:
+        return []
+    own, out = minima(found, np.array([0, len(found)]), DEPTH)[0], []
+    for i in range(NEIGHBOURS):
+        rest = found[np.argsort(mix(found + np.uint64(i + 1)))[lost:]]
+        same = minima(rest, np.array([0, len(rest)]), DEPTH)[0] == own
+        out.append(int(np.cumprod(same, axis=1).sum(1).max()))
+    return out
+
+
+def measured_prefix(texts: DataFrame, similarity: float, shingle: int, recall: float = RECALL) -> int:
+    """The longest prefix at which `recall` of the neighbours made for `texts` are surely found.
+
+    With too few neighbours to be sure, it is no longer than the similarity alone allows.
+    """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, offsets = Words(batch.column(0)).shingles(shingle)
+            depths = [d for a, b in itertools.pairwise(offsets) for d in shared_depths(found[a:b], similarity)]
+            yield pa.RecordBatch.from_arrays([pa.array(depths, pa.int32())], ["depth"])
+
+    counts = {r["depth"]: r["count"] for r in texts.mapInArrow(measure, "depth int").groupBy("depth").count().collect()}
+    made, length = sum(counts.values()), DEPTH
+    if made < SAMPLE:
+        return prefix_length(similarity, recall)
+    while length > 1:
+        share = sum(n for depth, n in counts.items() if depth >= length) / made
+        if share - 2 * (share * (1 - share) / made) ** 0.5 >= recall:
+            break
+        length -= 1
+    return length
+
+
 def _contents(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Two hashes of each text's sequence of words."""
     place = np.arange(len(words.hashes)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
@@ -110,8 +159,8 @@ def find_similar(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, doc
     row of each class is kept.  A text of fewer words is one shingle.  Null and empty texts have
     none: each row is a class of its own.  `row` numbers the rows of the result.
     """
-    prefix = prefix_length(similarity)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    prefix = measured_prefix(text_sample(rows, SAMPLE), similarity, shingle)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
