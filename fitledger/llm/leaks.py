@@ -1,7 +1,7 @@
 """Benchmark passages in training documents, by latent semantic retrieval.
 
 Benchmark passages are TF-IDF vectors with document frequencies from the whole corpus.  A
-distributed randomised singular value decomposition of passages from documents and benchmark gives a
+distributed randomised singular value decomposition of all passages of documents and benchmark gives a
 latent space, in which words that go together lie close.  Windows of all documents are folded into it,
 and those with a direction near a passage's are candidates: so are reworded copies.  Beside it, windows
 that hold enough of a passage's own weighted words are candidates too, since a short copy hardly
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitledger.llm.store import stored, text_sample, without_keys
+from fitledger.llm.store import stored, without_keys
 from fitledger.llm.words import NON_WORD, Words, chunks, utf8
 from fitledger.operators.dense import dense_index
 
@@ -32,7 +32,9 @@ BLOCK, BLOCKS = 256, 8
 #: Words of a passage at most (a longer item is several passages), of a step, and steps of a window.
 PASSAGE, STEP, STEPS = 56, 16, 4
 #: So many of the most frequent terms are counted by step and folded in together, which is faster.
-FREQUENT = 256
+FREQUENT = 512
+#: Bytes of text looked at in one go, so that the sums for its windows stay in the processor's caches.
+PIECE = 1 << 18
 #: Dimensions of the latent space, further ones while it is fitted, and terms whose sums travel as one row.
 RANK, SPARE, TERMS = 64, 16, 1024
 
@@ -47,9 +49,9 @@ class Passage:
 @dataclass
 class Space:
     terms: np.ndarray  # sorted word hashes
-    basis: np.ndarray  # term x (passage, then latent dimension), weighted by rarity
+    shares: np.ndarray  # term x passage: what a word adds to the share of the passage's weighted words
+    axes: np.ndarray  # term x latent dimension, weighted by rarity
     frequent: np.ndarray  # the most frequent terms
-    lengths: np.ndarray  # of the passages
     latent: np.ndarray  # passage x latent dimension, of length 1
 
 
@@ -71,14 +73,21 @@ def _passages(texts: list[str]) -> list[Passage]:
     return out
 
 
-def _folded(words: Words, terms: np.ndarray, rarity: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Passages of whole texts along `axes`, with the term and the passage of each of their words."""
-    at, term = _known(terms, words.hashes)
-    row = np.searchsorted(words.offsets, at, "right") - 1
-    first = np.concatenate([[0], np.cumsum(-(-np.diff(words.offsets) // PASSAGE))])
-    _, begins, passage = np.unique(first[row] + (at - words.offsets[row]) // PASSAGE, return_index=True, return_inverse=True)
-    along = np.add.reduceat(axes[term] * rarity[term, None], begins) if len(at) else np.zeros((0, axes.shape[1]))
-    return along, term, passage
+def _totals(place: np.ndarray, places: int, term: np.ndarray, frequent: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sum of `basis` over the terms at each place, how often each frequent term is there, and which terms are rarer.
+
+    `place` ascends.  Frequent terms are counted first and multiplied once, which is faster.
+    """
+    column = np.full(len(basis), -1)
+    column[frequent] = np.arange(len(frequent))
+    column = column[term]
+    often, counted = column >= 0, np.zeros((places, len(frequent)), np.float32)
+    np.add.at(counted.reshape(-1), place[often] * len(frequent) + column[often], np.float32(1))
+    totals = counted @ basis[frequent]
+    if not often.all():
+        found, begins = np.unique(place[~often], return_index=True)
+        totals[found] += np.add.reduceat(basis[term[~often]], begins)
+    return totals, counted, ~often
 
 
 def _summed(texts: DataFrame, part: Callable[[Words], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
@@ -86,7 +95,7 @@ def _summed(texts: DataFrame, part: Callable[[Words], np.ndarray], shape: tuple[
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            for a, b in chunks(utf8(batch.column(0))[1]):
+            for a, b in chunks(utf8(batch.column(0))[1], PIECE):
                 total += part(Words(batch.column(0)[a:b], NON_WORD))
         first = range(0, shape[0], TERMS)
         yield pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array([total[i:i + TERMS].tobytes() for i in first], pa.binary())], ["first", "sums"])
@@ -96,7 +105,9 @@ def _summed(texts: DataFrame, part: Callable[[Words], np.ndarray], shape: tuple[
         return pa.table({"first": parts["first"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
     out, kind = np.zeros(shape), "first long, sums binary"
-    for first, sums in texts.mapInArrow(add, kind).groupBy("first").applyInArrow(merge, kind).collect():
+    # Each part sends a sum for every term, so there are no more parts than keep all cores busy.
+    parts = texts.coalesce(4 * texts.sparkSession.sparkContext.defaultParallelism)
+    for first, sums in parts.mapInArrow(add, kind).groupBy("first").applyInArrow(merge, kind).collect():
         out[first:first + TERMS] = np.frombuffer(sums).reshape(-1, shape[1])
     return out
 
@@ -104,29 +115,35 @@ def _summed(texts: DataFrame, part: Callable[[Words], np.ndarray], shape: tuple[
 def latent_axes(texts: DataFrame, terms: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """term x dimension: the main directions of the TF-IDF passages of `texts`, by randomised SVD.
 
-    One pass multiplies a random sketch by the passages' matrix and its transpose, a second one finds
-    the main directions within the result.  The matrix itself is never built.
+    One pass multiplies a random sketch by the passages' matrix and its transpose.  The main directions
+    follow from the sketch and that product (Nyström's method), so the matrix itself is never built.
     """
     width = min(RANK + SPARE, len(terms))
     sketch = np.random.default_rng(7).standard_normal((len(terms), width))
+    weighted, frequent = (sketch * rarity[:, None]).astype(np.float32), np.argsort(rarity, kind="stable")[:FREQUENT]
 
     def spread(words: Words) -> np.ndarray:
-        along, term, passage = _folded(words, terms, rarity, sketch)
-        out, order = np.zeros(sketch.shape), np.argsort(term, kind="stable")
-        if len(order):
+        at, term = _known(terms, words.hashes)
+        row = np.searchsorted(words.offsets, at, "right") - 1
+        first = np.concatenate([[0], np.cumsum(-(-np.diff(words.offsets) // PASSAGE))])
+        passage = first[row] + (at - words.offsets[row]) // PASSAGE
+        along, counted, rarer = _totals(passage, first[-1], term, frequent, weighted)
+        out = np.zeros(sketch.shape, np.float32)
+        out[frequent] = counted.T @ along
+        if rarer.any():
+            term, passage = term[rarer], passage[rarer]
+            order = np.argsort(term, kind="stable")
             found, begins = np.unique(term[order], return_index=True)
-            out[found] = np.add.reduceat(along[passage[order]], begins) * rarity[found, None]
+            out[found] = np.add.reduceat(along[passage[order]], begins)
         return out
 
-    axes, _ = np.linalg.qr(_summed(texts, spread, sketch.shape))
-
-    def products(words: Words) -> np.ndarray:
-        along = _folded(words, terms, rarity, axes)[0]
-        return along.T @ along
-
-    sizes, turned = np.linalg.eigh(_summed(texts, products, (width, width)))
-    main = np.argsort(-sizes)[:RANK]
-    return axes @ turned[:, main[sizes[main] > 1e-9 * sizes.max()]]
+    product = _summed(texts, spread, sketch.shape) * rarity[:, None]
+    shift = 1e-6 * np.linalg.norm(product) + 1e-30  # keeps the root below defined where there are few directions
+    product += shift * sketch
+    inner = sketch.T @ product
+    root = np.linalg.cholesky((inner + inner.T) / 2)
+    axes, sizes, _ = np.linalg.svd(np.linalg.solve(root, product.T).T, full_matrices=False)
+    return axes[:, :RANK][:, sizes[:RANK] ** 2 > 2 * shift]
 
 
 def search_space(passages: list[Passage], terms: np.ndarray, rarity: np.ndarray, axes: np.ndarray) -> Space:
@@ -135,10 +152,11 @@ def search_space(passages: list[Passage], terms: np.ndarray, rarity: np.ndarray,
     for row, p in enumerate(passages):
         np.add.at(matrix[row], np.searchsorted(terms, p.words), 1.0)
     matrix *= rarity
-    lengths, latent = np.linalg.norm(matrix, axis=1), matrix @ axes
+    latent = matrix @ axes
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    basis = np.hstack([(matrix / lengths[:, None]).T, axes]) * rarity[:, None]
-    return Space(terms, basis.astype(np.float32), np.argsort(rarity, kind="stable")[:FREQUENT], lengths.astype(np.float32), latent.astype(np.float32))
+    shares = np.ascontiguousarray((matrix / (matrix ** 2).sum(1, keepdims=True)).T) * rarity[:, None]
+    return Space(terms, shares.astype(np.float32), (axes * rarity[:, None]).astype(np.float32),
+                 np.argsort(rarity, kind="stable")[:FREQUENT], latent.astype(np.float32))
 
 
 def common_length(a: np.ndarray, b: np.ndarray) -> int:
@@ -172,28 +190,25 @@ def _search(words: Words, space: Space, passages: list[Passage], near: float, al
     counts = np.diff(words.offsets)
     first = np.concatenate([[0], np.cumsum(-(-counts // STEP) + STEPS - 1)])  # room, so that no window spans two texts
     step = first[row] + (at - words.offsets[row]) // STEP
-    column = np.full(len(space.terms), -1)
-    column[space.frequent] = np.arange(len(space.frequent))
-    column = column[term]
-    often, shape = column >= 0, (first[-1] + STEPS, len(space.frequent))
-    counted = np.bincount(step[often] * shape[1] + column[often], minlength=shape[0] * shape[1]).reshape(shape)
-    steps = counted.astype(np.float32) @ space.basis[space.frequent]
-    if not often.all():
-        found, begins = np.unique(step[~often], return_index=True)
-        steps[found] += np.add.reduceat(space.basis[term[~often]], begins)
-    windows = sum(steps[i:i + first[-1]] for i in range(STEPS))
-    full = np.flatnonzero(windows.any(1))
-    own, latent = np.hsplit(windows[full], [len(passages)])
-    cosines = latent @ space.latent.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    share = own / space.lengths
-    for w, p in zip(*np.nonzero((share >= near) | (share >= near / 2) & (cosines >= alike)), strict=True):
-        i = int(np.searchsorted(first, full[w], "right")) - 1
-        begin = words.offsets[i] + (full[w] - first[i]) * STEP
+    steps = _totals(step, first[-1] + STEPS, term, space.frequent, space.shares)[0]
+    pairs = steps[:-1] + steps[1:]
+    shares = pairs[:-2] + pairs[2:]  # of windows of `STEPS` steps
+    window, passage = np.divmod(np.flatnonzero(shares >= near / 2), len(passages))
+    if not len(window):
+        return
+    full, of = np.unique(window, return_inverse=True)
+    latent = np.array([space.axes[term[a:b]].sum(0) for a, b in np.searchsorted(step, [full, full + STEPS]).T])
+    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    cosines = np.einsum("ij,ij->i", latent[of], space.latent[passage])
+    for c in np.flatnonzero((shares[window, passage] >= near) | (cosines >= alike)):
+        w, p = window[c], passage[c]
+        i = int(np.searchsorted(first, w, "right")) - 1
+        begin = words.offsets[i] + (w - first[i]) * STEP
         text = words.hashes[max(words.offsets[i], begin - STEP):min(words.offsets[i + 1], begin + (STEPS + 1) * STEP)]
-        passage = passages[p]
-        common = common_length(passage.words, text) / len(passage.words)
-        if common >= covered and common_length(passage.answer, text) >= covered * len(passage.answer):
-            yield i, int(p), float(cosines[w, p]), common
+        sought = passages[p]
+        common = common_length(sought.words, text) / len(sought.words)
+        if common >= covered and common_length(sought.answer, text) >= covered * len(sought.answer):
+            yield i, int(p), float(cosines[c]), common
 
 
 def _blocks(items: DataFrame, total: int) -> Iterator[tuple[list[Passage], pa.Array]]:
@@ -209,15 +224,14 @@ def _blocks(items: DataFrame, total: int) -> Iterator[tuple[list[Passage], pa.Ar
             passages, ids = passages[BLOCK:], ids[BLOCK:]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, alike: float = 0.7, covered: float = 0.7, fit_on: int = 2000,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, alike: float = 0.7, covered: float = 0.7,
                doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """doc_id, item_id, cosine and share for each benchmark item of which a document holds a passage.
 
     Texts are compared with a passage where they hold `near` of its weighted words, or half of that
     and have a cosine of at least `alike` in the latent space.  They hold the passage if they have `covered` of its
-    words in order.  The latent space is fitted on the benchmark and about `fit_on` whole documents; all
-    documents are searched in full, however long.  Documents without a passage do not appear; repeated
-    rows appear once.  Null and empty texts match nothing.
+    words in order.  The latent space is fitted on the benchmark and all documents, and all are searched
+    in full, however long.  Documents without a passage do not appear; repeated rows appear once.  Null and empty texts match nothing.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
@@ -227,20 +241,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, alike:
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, cosine double, share double"
     found = spark.createDataFrame([], schema)
     total = items.count()
-    # Two passes are made over these texts, in few parts, since each part sends a sum for every term.
-    fitted = stored(text_sample(rows, fit_on).repartition(8), "fitted-texts") if total else None
     for blocks in itertools.batched(_blocks(items, total), BLOCKS):
         each = [np.unique(np.concatenate([p.words for p in passages])) for passages, _ in blocks]
         terms = np.unique(np.concatenate(each))
         rarity = _rarity(rows, terms)
-        axes = latent_axes(fitted.unionByName(items.select("text")), terms, rarity)
+        axes = latent_axes(rows.select("text").unionByName(items.select("text")), terms, rarity)
         places = [np.searchsorted(terms, own) for own in each]
         shared = spark.sparkContext.broadcast([(search_space(passages, own, rarity[at], axes[at]), passages, ids)
                                                for own, at, (passages, ids) in zip(each, places, blocks, strict=True)])
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for a, b in chunks(utf8(batch.column(1))[1]):
+                for a, b in chunks(utf8(batch.column(1))[1], PIECE):
                     words = Words(batch.column(1)[a:b], NON_WORD)
                     for space, passages, ids in shared.value:
                         leaks = list(_search(words, space, passages, near, alike, covered))
@@ -260,10 +272,12 @@ def _rarity(rows: DataFrame, terms: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, sums = shared.value, np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
-            words = Words(batch.column(0), NON_WORD)
-            at, term = _known(terms, words.hashes)
-            row = np.searchsorted(words.offsets, at, "right") - 1
-            sums[:-1] += np.bincount(np.unique(row * len(terms) + term) % len(terms), minlength=len(terms))
+            for a, b in chunks(utf8(batch.column(0))[1], PIECE):
+                words = Words(batch.column(0)[a:b], NON_WORD)
+                at, term = _known(terms, words.hashes)
+                row = np.searchsorted(words.offsets, at, "right") - 1
+                found = np.sort(row * len(terms) + term)
+                sums[:-1] += np.bincount(found[np.diff(found, prepend=-1) > 0] % len(terms), minlength=len(terms))
             sums[-1] += len(batch)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["term", "n"])
 

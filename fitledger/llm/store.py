@@ -51,10 +51,3 @@ def hot_join(rows: DataFrame, lookup: DataFrame, on: list[str], spread: str, how
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.lit("salt"), spread), F.lit(SALTS)).cast("int"))
     parts = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(parts, [*on, "_salt"], how).drop("_salt")
-
-
-def text_sample(docs: DataFrame, n: int, text: str = "text") -> DataFrame:
-    """About `n` different whole texts, drawn from all rows by hash, so that a rerun takes the same ones."""
-    share = min(1.0, n / max(docs.count(), 1))
-    drawn = F.pmod(F.xxhash64(*docs.columns, F.lit("drawn")), F.lit(1 << 40)) < int(share * (1 << 40))
-    return docs.where(drawn & F.col(text).isNotNull()).select(F.col(text).alias("text")).distinct()

@@ -317,6 +317,15 @@ def test_latent_axes_hold_what_the_exact_decomposition_does(spark):
     assert ((matrix @ axes) ** 2).sum() > 0.9 * exact
 
 
+def test_latent_space_is_fitted_on_every_document(spark, monkeypatch):
+    fitted, fit = [], leaks.latent_axes
+    monkeypatch.setattr(leaks, "latent_axes", lambda texts, *rest: fitted.append(texts.distinct().count()) or fit(texts, *rest))
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('some words of document ', id) AS text")
+    benchmark = spark.createDataFrame([(1, "which words are in document 7? some words of document 7")], "item_id long, text string")
+    leaks.find_leaks(docs, benchmark).count()
+    assert fitted == [5001]
+
+
 def test_copies_of_short_items_among_many_match_brute_force(spark):
     rng = random.Random(9)
     vocabulary = ["".join(invented(rng, 3)) for _ in range(1500)]
