@@ -10,8 +10,8 @@ quarantine reason (first failing reason wins):
 - orphan: a non-NULL reference matches no *accepted* row of the parent table.
 
 Tables are processed parents first.  The checked rows of each are staged once,
-partitioned by `quality` ('accepted' or the reason) with a `copies` column
-counting their deliveries.  From there the accepted rows go to the table's
+with their `quality` ('accepted' or the reason) and a `copies` column counting
+their deliveries.  From there the accepted rows go to the table's
 curated table and the others, with table name and reason, to its quarantine
 table.  A table that is already complete is not written again, so a rerun after
 a stop resumes where it stopped and yields the same tables; a half-written one
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,10 +58,10 @@ class Curated:
         cols = [c for c, _ in schema.COLUMNS[table]]
         rows = self.staged(table)
         if not self.good.exists(table):
-            self.good.write(rows.where(F.col("quality") == ACCEPTED).select(*cols), table)
+            self.good.write(rows.where(F.col("quality") == ACCEPTED).select(*cols), table, "zstd")
         if not self.bad.exists(table):
             self.bad.write(rows.where(F.col("quality") != ACCEPTED)
-                           .select(F.lit(table).alias("table_name"), *cols, F.col("quality").alias("reason")), table)
+                           .select(F.lit(table).alias("table_name"), *cols, F.col("quality").alias("reason")), table, "zstd")
 
     def accepted(self, table: str) -> DataFrame:
         return self.good.read(table)
@@ -74,28 +74,36 @@ class Curated:
         return self.bad.read(table)
 
 
+def _orphans(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame | None:
+    """The keys of rows with a reference to no accepted parent row; only keys and references are shuffled."""
+    key = F.col(schema.PRIMARY_KEYS[table]).alias("__orphan")
+    found = [raw.select(key, F.col(fk.column).alias("__ref")).where(F.col("__ref").isNotNull() & F.col("__orphan").isNotNull())
+             .join(parents[fk.parent].select(F.col(fk.parent_key).alias("__ref")), "__ref", "left_anti").select("__orphan")
+             for fk in schema.FOREIGN_KEYS if fk.child == table]
+    return reduce(DataFrame.unionByName, found).distinct() if found else None
+
+
 def classify(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
-    """Distinct rows of `raw` with `copies` and `quality`; `parents` maps parent table to accepted keys."""
+    """Distinct rows of `raw` with `copies` and `quality`; `parents` maps parent table to accepted keys.
+
+    Whole rows are shuffled once, by their key: copies, clashing keys and orphans all meet there.  An
+    orphan is known by its key alone, since rows that share a key are quarantined for that.
+    """
     cols = [c for c, _ in schema.COLUMNS[table]]
     key = schema.PRIMARY_KEYS[table]
-    rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    dups = (rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") > 1).select(key, F.lit(True).alias("__dup")))
-    rows = rows.join(dups, key, "left")
-    orphan = F.lit(False)
-    for i, fk in enumerate(fk for fk in schema.FOREIGN_KEYS if fk.child == table):
-        ok = f"__ok{i}"
-        keys = parents[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct()
-        rows = rows.join(keys.withColumn(ok, F.lit(True)), fk.column, "left")
-        orphan = orphan | (F.col(fk.column).isNotNull() & F.col(ok).isNull())
+    copies = F.count(F.lit(1)).alias("copies")
+    keyless = raw.where(F.col(key).isNull()).groupBy(*cols).agg(copies).withColumn("quality", F.lit("null_key"))
+    rows = (raw.where(F.col(key).isNotNull()).repartition(key).groupBy(*cols).agg(copies)
+            .withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(key))))
+    orphans = _orphans(raw, table, parents)
+    rows = rows.withColumn("__orphan", F.lit(None)) if orphans is None else rows.join(orphans, F.col(key) == F.col("__orphan"), "left")
     required = [c for tbl, c in schema.NOT_NULLS if tbl == table]
     null_req = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required], F.lit(False))
-    quality = (F.when(F.col(key).isNull(), "null_key")
-               .when(null_req, "null_required")
-               .when(F.col("__dup").isNotNull(), "duplicate_key")
-               .when(orphan, "orphan")
+    quality = (F.when(null_req, "null_required")
+               .when(F.col("__n") > 1, "duplicate_key")
+               .when(F.col("__orphan").isNotNull(), "orphan")
                .otherwise(ACCEPTED))
-    return rows.select(*cols, "copies", quality.alias("quality"))
+    return rows.select(*cols, "copies", quality.alias("quality")).unionByName(keyless)
 
 
 def ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -106,7 +114,7 @@ def ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
             parents = {fk.parent: cur.accepted(fk.parent)
                        for fk in schema.FOREIGN_KEYS if fk.child == table}
             staged = classify(read_table(spark, root, table), table, parents)
-            cur.store.write(staged, table, partition_by=["quality"])
+            cur.store.write(staged, table, "zstd")
         cur.split(table)
     stats = [cur.staged(table).groupBy().agg(
         F.lit(table).alias("table_name"),

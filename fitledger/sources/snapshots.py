@@ -89,13 +89,10 @@ class SnapshotStore:
         nxt = (versions[-1][0] + 1) if versions else 1
         return f"{self.table_dir(table)}/v{nxt:06d}"
 
-    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, table: str, compression: str = "snappy") -> str:
         """Write `df` as the next version of `table` and return its path."""
         path = self.next_path(table)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=compression)
         return path
 
 

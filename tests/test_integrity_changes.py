@@ -203,3 +203,26 @@ def test_ingest_reasons_first_failure_wins_and_parents_first(spark, scratch):
     assert orphan_pay == {1, 2, 3}
     assert stats["payment"] == (11, 7, 3)
     assert {r.package_id for r in cur.quarantined("prepaid_package").collect()} == {1}
+
+
+def test_ingest_shuffles_whole_rows_once(spark, request):
+    from fitledger.plans import ingest
+
+    # Small tables would be broadcast, large ones are not.
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    request.addfinalizer(lambda before=spark.conf.get(limit): spark.conf.set(limit, before))
+    spark.conf.set(limit, -1)
+
+    def widths(node):
+        """The number of columns in each shuffle of a plan."""
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        own = [node.output().size()] if node.nodeName() == "Exchange" else []
+        return own + [w for i in range(node.children().size()) for w in widths(node.children().apply(i))]
+
+    t = golden(spark)
+    for table in ("payment", "training_session"):
+        parents = {fk.parent: t[fk.parent] for fk in schema.FOREIGN_KEYS if fk.child == table}
+        plan = ingest.classify(t[table], table, parents)._jdf.queryExecution().executedPlan()
+        # One shuffle for the rows with a key, one for those without.
+        assert sum(w >= len(schema.COLUMNS[table]) for w in widths(plan)) == 2
