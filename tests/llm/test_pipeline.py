@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from fitledger.llm import leaks
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -47,3 +48,11 @@ def test_filters_judge_documents_without_an_id_by_their_texts(spark, folder):
         different = {r.text for r in corpus_pipeline.distinct_contents(spark, docs, folder).collect()}
         assert len(different) == len(texts) - 1
         assert len(different & {texts[0], texts[30]}) == 1
+
+
+def test_benchmark_stage_learns_from_every_document(spark, folder, monkeypatch):
+    fitted, fit = [], leaks.latent_axes
+    monkeypatch.setattr(leaks, "latent_axes", lambda texts, *rest: fitted.append(texts.distinct().count()) or fit(texts, *rest))
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('some words of document ', id) AS text", "'en' AS lang", "'web' AS source")
+    assert corpus_pipeline.without_benchmark(spark, docs, folder).count() == 5000
+    assert fitted == [5010]  # with the ten passages
