@@ -1,14 +1,14 @@
 """Language identification by cross-parsing.
 
-For each language a suffix automaton holds all substrings of some labelled text.  A new text is
-read through each automaton in phrases, each as long as the automaton knows it.  The language that
-needs the fewest phrases for the text's letters wins.
+The words of all labelled texts are counted.  For each language a suffix automaton holds all substrings
+of its most frequent words.  A new text is read through each automaton in phrases, each as long as the
+automaton knows it.  The language that needs the fewest phrases for the text's letters wins.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,21 @@ from pyspark.sql import functions as F
 from fitledger.llm.store import unpacked
 from fitledger.llm.words import chunks, utf8
 
-#: Letters and word borders from which a language is learnt, at most.  A suffix automaton has under
-#: twice as many states, and their numbers leave one bit of 16 free.
-SAMPLE_LETTERS = 16_000
+#: Letters and word borders of a language's automaton, at most.  It has under twice as many states, and
+#: their numbers leave one bit of 16 free.
+LETTERS = 16_000
+#: Words of a language that may find room in them.
+WORDS = LETTERS // 4
+#: A longer run of letters counts as several words, as in languages written without spaces.
+_WORD = r"\p{L}{1,64}"
 #: Letters are numbered by frequency; the rarer ones share the last numbers.
 _OWN, _CODES, _PAD = 46, 64, 63
 #: A text is parsed in pieces of this many letters, all at once; then phrases are carried over their ends.
 _PIECE = 256
+#: Bytes of text whose words are counted in one go: the more, the fewer counts leave a task.
+_COUNTED = 1 << 24
+#: Parts into which the words of a language are dealt by hash.
+_DEALS = 64
 _NEW = np.uint16(1 << 15)
 
 
@@ -69,9 +77,9 @@ def automaton(codes: list[int]) -> np.ndarray:
     return table.ravel()
 
 
-def letter_codes(sample: str) -> np.ndarray:
+def letter_codes(known: str) -> np.ndarray:
     """A code for each code point; 0 for all that are no letters."""
-    frequent = {c: i + 1 for i, (c, _) in enumerate(Counter(x for x in sample.lower() if x.isalpha()).most_common(_OWN))}
+    frequent = {c: i + 1 for i, (c, _) in enumerate(Counter(x for x in known.lower() if x.isalpha()).most_common(_OWN))}
     codes = np.zeros(0x110000, np.uint8)
     for point in range(0x110000):
         if (letter := chr(point)).isalpha():
@@ -129,45 +137,54 @@ def count_phrases(codes: np.ndarray, offsets: np.ndarray, table: np.ndarray) ->
     return sums[first[1:]] - sums[first[:-1]] + (lengths > 0)
 
 
-def _references(docs: DataFrame, sample_docs: int, letters: int) -> dict[str, list[str]]:
-    """Whole texts of each language: those of up to an eighth of `letters` by chance, then longer ones by length."""
-    size = F.char_length("text")
-    order = Window.partitionBy("lang").orderBy(F.greatest("size", F.lit(letters // 8)), "hash")
-    rows = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (size <= letters))
-            .withColumn("hash", F.xxhash64("text")))
-    chosen = rows.select("lang", "hash", size.alias("size")).distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_docs)
-    # At most `sample_docs` numbers for each language, and as many texts.
-    sample = rows.join(F.broadcast(chosen.drop("size")), ["lang", "hash"]).select("lang", "rank", "text").distinct()
-    texts: dict[str, list[str]] = {}
-    for lang, _, text in sorted(sample.collect()):
-        texts.setdefault(lang, []).append(text)
-    return texts
-
-
-def _learn(texts: list[str], codes: np.ndarray) -> np.ndarray:
-    """The automaton of as many whole texts as `SAMPLE_LETTERS` have room for."""
-    found = np.zeros(0, np.uint8)
-    for text in texts:
-        more = encode([text + "\n"], codes)[0]
-        if len(found) + len(more) <= SAMPLE_LETTERS:
-            found = np.concatenate([found, more])
-    return automaton(found.tolist())
-
-
-def identify(docs: DataFrame, train_on: Column, lang: str = "lang", text: str = "text", sample_docs: int = 24) -> DataFrame:
+def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """lang, part, n: how often each part between white space is in some texts of a language."""
+    for batch in batches:
+        for a, b in chunks(utf8(batch.column(1))[1], _COUNTED):
+            langs, texts = batch.column(0)[a:b], pc.utf8_lower(batch.column(1)[a:b])
+            for lang in langs.unique():
+                found = pc.ascii_split_whitespace(texts.filter(pc.equal(langs, lang))).flatten().value_counts()
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(found)), found.field("values"), found.field("counts")], ["lang", "part", "n"])
+
+
+def _frequent_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The words found most often in all texts of each language, the most frequent first."""
+    parts = docs.where("lang is not null and text is not null").select("lang", "text").mapInArrow(_count_parts, "lang string, part string, n long")
+    words = parts.select("lang", "n", F.explode(F.regexp_extract_all("part", F.lit(_WORD), F.lit(0))).alias("word"))
+    counts = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).withColumn("deal", F.pmod(F.xxhash64("word"), F.lit(_DEALS)))
+
+    def first(rows: DataFrame, most: int, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(F.desc("n"), F.xxhash64("word"), "word")
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+
+    # No task ranks all words of a language.  Each deal may send on eight times what it is likely to hold of the result.
+    best = first(first(counts, 8 * WORDS // _DEALS, "lang", "deal"), WORDS, "lang")
+    found: dict[str, list[str]] = {}
+    for lang, _, word in sorted(best.select("lang", "rank", "word").collect()):
+        found.setdefault(lang, []).append(word)
+    return found
+
+
+def _learn(words: list[str], codes: np.ndarray) -> np.ndarray:
+    """The automaton of as many words as `LETTERS` have room for."""
+    found = encode([" ".join(words) + " "], codes)[0][:LETTERS]
+    return automaton(found[:np.flatnonzero(found == 0)[-1] + 1].tolist())
+
+
+def identify(docs: DataFrame, train_on: Column, lang: str = "lang", text: str = "text") -> DataFrame:
     """`docs` with lang_pred and score (0 to 1: how many fewer phrases than the next language).
 
-    Languages are learnt from rows where `train_on` holds and `lang` is not null: from at most
-    `sample_docs` whole texts of each, with `SAMPLE_LETTERS` letters together.  A language that has only
-    longer texts isn't learnt.  Every text is then read whole, however long, and a prediction sees
+    Languages are learnt from all rows where `train_on` holds and `lang` is not null: words are counted in
+    their whole texts, and the most frequent ones of each language, with `LETTERS` letters together, are
+    what a text is compared with.  Every text is then read whole, however long, and a prediction sees
     nothing else.  A text without letters (null, empty) is `und` with score 0, as is every text when
     nothing is labelled.  Ties go to the first language by name.  Columns named as results are replaced.
     """
-    references = _references(docs.where(train_on).select(F.col(lang).alias("lang"), F.col(text).alias("text")), sample_docs, SAMPLE_LETTERS - 1)
-    codes = letter_codes("".join(t for texts in references.values() for t in texts))
-    tables = [_learn(texts, codes) for texts in references.values()]
+    words = _frequent_words(docs.where(train_on).select(F.col(lang).alias("lang"), F.col(text).alias("text")))
+    codes = letter_codes("".join(w for known in words.values() for w in known))
+    tables = [_learn(known, codes) for known in words.values()]
     shared = docs.sparkSession.sparkContext.broadcast((codes, tables))
-    names = np.array([*references, "und"], object)
+    names = np.array([*words, "und"], object)
 
     def predict(column: pa.Array) -> pa.Array:
         codes, tables = shared.value

@@ -148,7 +148,18 @@ def test_languages_with_only_long_texts_are_not_learnt(spark):
     rng = random.Random(14)
     rows = [(1, " ".join(invented(rng, 50)), "en"), (2, " ".join(invented(rng, 9000, "de")), "de")]
     got = language.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True)).collect()
-    assert {r.lang_pred for r in got} == {"en"}
+    assert {r.doc_id: r.lang_pred for r in got} == {1: "en", 2: "de"}
+
+
+def test_languages_are_learnt_from_every_labelled_text(spark):
+    # Made-up words: each text has one of its own, found again only in the unlabelled ones.
+    rng = random.Random(15)
+    own = {lang: ["".join(rng.choices(letters, k=12)) for _ in range(300)] for lang, letters in {"aa": "abcdefgh", "bb": "abcdefgh"}.items()}
+    rows = [(i, f"{word} lorem {word}", lang) for lang, words in own.items() for i, word in enumerate(words)]
+    rows += [(1000 + i, word, None) for words in own.values() for i, word in enumerate(words)]
+    got = language.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True)).where("lang is null")
+    wanted = {word: lang for lang, words in own.items() for word in words}
+    assert {r.text: r.lang_pred for r in got.collect()} == wanted
 
 
 def test_likelihood_is_exact_and_base_score_matches_counts(spark):
